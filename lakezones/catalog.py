@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakezones.config import DIALECT, CsvDialect
+from lakezones.session import shared_root
 
 
 def quote_ident(name: str) -> str:
@@ -34,6 +35,12 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(ddl)
 
 
+def ensure_database(spark: SparkSession, database: str) -> str:
+    """Create ``database`` with its folder under the session's shared root."""
+    create_database(spark, database, f"{shared_root(spark)}/lakezones/warehouse/{database}.db")
+    return database
+
+
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(qualified(database, table))
 
