@@ -37,11 +37,15 @@ def write_parquet(
     """Write ``df`` as a Parquet dataset, by default replacing what is there.
 
     With ``partition_by`` the write uses dynamic partition overwrite, so only
-    the partitions present in ``df`` are replaced.
+    the partitions present in ``df`` are replaced, after every task has read
+    its input; such a write may read the partitions it replaces (a merge).
+    A plain overwrite clears the target first and so refuses to touch its
+    own input.
     """
-    _refuse_overlap(df, path, sources)
-    writer = df.write.mode(mode)
     parts = list(partition_by)
+    if not parts:
+        _refuse_overlap(df, path, sources)
+    writer = df.write.mode(mode)
     if parts:
         writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
