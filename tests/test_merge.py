@@ -50,7 +50,10 @@ def test_merge_rewrites_only_touched_buckets(spark, sf001):
     one = po.where(F.col("order_id") == first_id)
     table = spark.read.parquet(path)
     bucket = table.join(one.select("order_id"), "order_id").select("_bucket").first()[0]
-    files_before = {f for f in table.where(F.col("_bucket") != bucket).inputFiles()}
+    def files_outside(df):
+        return {r[0] for r in df.where(F.col("_bucket") != bucket).select(F.input_file_name()).distinct().collect()}
+
+    files_before = files_outside(table)
     merge_latest(spark, path, one, ["order_id"], "updated_at", 16)
-    files_after = {f for f in spark.read.parquet(path).where(F.col("_bucket") != bucket).inputFiles()}
+    files_after = files_outside(spark.read.parquet(path))
     assert files_before == files_after
