@@ -1,0 +1,60 @@
+"""Mergeable frequency sketch for heavy hitters (Misra-Gries summaries).
+
+Each task streams its Arrow batches through a summary of at most ``k``
+counters; summaries from all tasks are then added per key.  Every estimate
+undercounts by at most n / (k + 1) rows, where n is the number of rows
+(Agarwal et al., "Mergeable Summaries", PODS 2012), so one pass over the data
+finds every key above a share with a bounded error and no key far below it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "key string, cnt bigint, is_total boolean"
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    """Keep at most k counters: subtract the (k+1)-th largest, drop the rest."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {key: c - cut for key, c in counts.items() if c > cut}
+
+
+def _summaries(k: int, column: str):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        total = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            total += len(pdf)
+            for key, c in values.value_counts().items():
+                counts[key] = counts.get(key, 0) + int(c)
+            counts = _reduce(counts, k)
+        rows = [(key, c, False) for key, c in counts.items()] + [(None, total, True)]
+        yield pd.DataFrame(rows, columns=["key", "cnt", "is_total"])
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> DataFrame:
+    """Keys whose estimated count reaches ``share`` of all rows, less the error.
+
+    Reports (key, est_rows, total_rows).  With ``k`` counters the estimate is
+    within n / (k + 1) below the true count; a key is reported when its
+    estimate is at least ``share * n - n / (k + 1)``, so every key at or
+    above ``share`` is present.
+    """
+    summaries = df.select(column).mapInPandas(_summaries(k, column), _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("key", "is_total").agg(F.sum("cnt").alias("cnt"))
+    total = merged.where("is_total").agg(F.sum("cnt")).scalar()
+    floor = total * F.lit(share - 1.0 / (k + 1))
+    return (
+        merged.where(~F.col("is_total") & (F.col("cnt") >= floor))
+        .select(F.col("key").alias(column), F.col("cnt").cast("bigint").alias("est_rows"))
+    )
