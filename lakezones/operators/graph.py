@@ -1,4 +1,15 @@
-"""Connected components of an undirected graph by min-label propagation."""
+"""Connected components of an undirected graph by min-label propagation.
+
+Two reductions keep the rounds few and small:
+
+* Leaves (nodes with one neighbour) are set aside before propagation; each
+  takes its neighbour's component afterwards, and a component's label is
+  lowered to its smallest leaf.  In a marketplace most buyers buy from one
+  seller, so most nodes are leaves.
+* Each round, after taking the smallest label among its neighbours, a node
+  also takes the label of its label (pointer jumping), which shortens long
+  chains geometrically instead of one hop per round.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +19,42 @@ from pyspark.sql import functions as F
 from lakezones.session import ensure_checkpoint_dir
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(node, component): the smallest node reachable from each node.
+def _propagate(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, label) with label the smallest node of the component.
 
-    Every round sends each node's label to its neighbours and keeps the
-    minimum; rounds repeat until no label changes, so the result is exact
-    (the number of rounds is bounded by the graph's diameter).  Each round's
-    labels are checkpointed to the shared folder, which cuts the lineage and
-    lets a lost executor cost one round, not the whole job.
+    Rounds repeat until no label changes, so the result is exact.  Each
+    round's labels are checkpointed to the shared folder, which cuts the
+    lineage and lets a lost executor cost one round, not the whole job.
     """
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    while True:
+        sent = edges.join(labels.withColumnRenamed("node", "b"), "b").select(
+            F.col("a").alias("node"), "label", F.lit(None).cast("string").alias("old")
+        )
+        # The previous label rides along as ``old``, so spotting a change
+        # needs no extra join.
+        spread = (
+            sent.unionByName(labels.withColumn("old", F.col("label")))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        )
+        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        updated = (
+            spread.join(parent, "label", "left")
+            .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old")
+            .checkpoint()
+        )
+        labels = updated.drop("changed")
+        if updated.where("changed").limit(1).count() == 0:
+            return labels
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component): the smallest node connected to each node."""
     ensure_checkpoint_dir(spark)
+    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     both = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
@@ -25,19 +62,39 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src"
         .distinct()
         .checkpoint()
     )
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        sent = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        updated = (
-            sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    degree = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    leaves = degree.where(F.col("deg") == 1).select("node")
+    # Leaf -> its one neighbour; pairs of leaves form components of two.
+    attached = (
+        both.join(leaves.withColumnRenamed("node", "a"), "a")
+        .select(F.col("a").alias("leaf"), F.col("b").alias("anchor"))
+        .checkpoint()
+    )
+    leaves = attached.select(F.col("leaf").alias("node"))
+    leaf_pairs = attached.join(leaves.withColumnRenamed("node", "anchor"), "anchor").select(
+        F.col("leaf").alias("node"), F.least("leaf", "anchor").alias("component")
+    )
+    hanging = attached.join(leaves.withColumnRenamed("node", "anchor"), "anchor", "left_anti")
+    core_edges = (
+        both.join(attached.select(F.col("leaf").alias("a")), "a", "left_anti")
+        .join(attached.select(F.col("leaf").alias("b")), "b", "left_anti")
+        .repartition("b")
+        .checkpoint()
+    )
+    core_nodes = core_edges.select(F.col("a").alias("node")).distinct()
+    core = _propagate(core_edges, core_nodes)
+    # A component's label drops to its smallest hanging leaf.
+    leaf_min = (
+        hanging.join(core.withColumnRenamed("node", "anchor"), "anchor")
+        .groupBy("label")
+        .agg(F.min("leaf").alias("leaf_min"))
+    )
+    final = core.join(leaf_min, "label", "left").select(
+        "node", F.least("label", F.coalesce("leaf_min", "label")).alias("component")
+    )
+    leaf_rows = hanging.join(final.withColumnRenamed("node", "anchor"), "anchor").select(
+        F.col("leaf").alias("node"), "component"
+    )
+    connected = final.unionByName(leaf_rows).unionByName(leaf_pairs)
+    alone = nodes.join(connected, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return connected.unionByName(alone)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from lakezones import catalog
 from lakezones.config import DATASETS, DIALECT, FREE_TEXT_DATASETS, SCHEMAS, Zones, parse_schema
 from lakezones.sources.csv import read_csv
+from lakezones.sources.inventory import zone_files
 from lakezones.sources.sinks import write_csv, write_parquet
 
 PROCESSING_SUFFIX = "_pqt"
@@ -78,24 +79,29 @@ def landing_schema(spark: SparkSession, path: str, declared: T.StructType | None
     return T.StructType([known.get(n, T.StructField(n, T.StringType(), True)) for n in names])
 
 
-def read_landing(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
+def dataset_schema(spark: SparkSession, lake: Lake, dataset: str) -> T.StructType:
     declared = parse_schema(SCHEMAS[dataset]) if dataset in SCHEMAS else None
-    path = lake.landing(dataset)
-    schema = landing_schema(spark, path, declared)
-    return read_csv(spark, path, schema, multi_line=dataset in FREE_TEXT_DATASETS, mode="FAILFAST")
+    return landing_schema(spark, lake.landing(dataset), declared)
 
 
-def landing_fingerprint(spark: SparkSession, path: str) -> str:
-    """Order-free digest of the files under ``path``: names, sizes, times.
+def read_landing(spark: SparkSession, lake: Lake, dataset: str, schema: T.StructType | None = None) -> DataFrame:
+    """A landing dataset read with its checked schema; malformed lines fail."""
+    schema = schema or dataset_schema(spark, lake, dataset)
+    return read_csv(spark, lake.landing(dataset), schema, multi_line=dataset in FREE_TEXT_DATASETS, mode="FAILFAST")
 
-    The listing runs through the ``binaryFile`` source without opening files.
+
+def landing_fingerprints(spark: SparkSession, lake: Lake) -> dict[str, str]:
+    """Order-free digest per landing dataset of its files: names, sizes, times.
+
+    One listing of the landing zone through the ``binaryFile`` source, with
+    no file opened, serves every dataset.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    digest = files.select(
-        F.xxhash64("path", "length", F.col("modificationTime").cast("string")).alias("h")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h") % 1000000007).alias("s"))
-    row = digest.first()
-    return f"{row['n']}:{row['s']}"
+    files = zone_files(spark, lake.zones.landing).withColumn(
+        "h", F.xxhash64("path", "length", F.col("modificationTime").cast("string")) % 1000000007
+    )
+    digest = files.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"), F.sum("h").alias("s"))
+    found = {r["dataset"]: f"{r['n']}:{r['s']}" for r in digest.collect()}
+    return {d: found.get(d, "0:0") for d in lake.datasets}
 
 
 # Completion manifests ------------------------------------------------------
@@ -122,16 +128,23 @@ def _step_done(spark: SparkSession, lake: Lake, step: str, fingerprint: str, res
 # Steps ---------------------------------------------------------------------
 
 
-def convert_dataset(spark: SparkSession, lake: Lake, dataset: str, resume: bool = False) -> str:
+def convert_dataset(
+    spark: SparkSession,
+    lake: Lake,
+    dataset: str,
+    resume: bool = False,
+    fingerprint: str | None = None,
+    schema: T.StructType | None = None,
+) -> str:
     """Landing CSV to processing Parquet, rows and values unchanged.
 
     Returns the input fingerprint.  With ``resume`` a dataset already
     converted from the same landing files is left as it is.
     """
-    fingerprint = landing_fingerprint(spark, lake.landing(dataset))
+    fingerprint = fingerprint or landing_fingerprints(spark, lake)[dataset]
     step = f"convert-{dataset}"
     if not _step_done(spark, lake, step, fingerprint, resume):
-        df = read_landing(spark, lake, dataset)
+        df = read_landing(spark, lake, dataset, schema)
         write_parquet(df, lake.processing(dataset), sources=[lake.landing(dataset)])
         _refresh_tables_over(spark, lake.database, f"{dataset}{PROCESSING_SUFFIX}")
         _write_manifest(spark, lake, step, fingerprint)
@@ -150,9 +163,11 @@ def convert_landing(spark: SparkSession, lake: Lake, resume: bool = False) -> Da
     from the written Parquet, n_columns of the written dataset.
     """
     reports = []
+    fingerprints = landing_fingerprints(spark, lake)
     for dataset in lake.datasets:
-        convert_dataset(spark, lake, dataset, resume)
-        landing = read_landing(spark, lake, dataset).select(F.lit(1).alias("l"), F.lit(0).alias("p"))
+        schema = dataset_schema(spark, lake, dataset)
+        convert_dataset(spark, lake, dataset, resume, fingerprints[dataset], schema)
+        landing = read_landing(spark, lake, dataset, schema).select(F.lit(1).alias("l"), F.lit(0).alias("p"))
         processed = spark.read.parquet(lake.processing(dataset))
         both = landing.unionByName(processed.select(F.lit(0).alias("l"), F.lit(1).alias("p")))
         reports.append(
@@ -168,14 +183,15 @@ def convert_landing(spark: SparkSession, lake: Lake, resume: bool = False) -> Da
     return reduce(DataFrame.unionByName, reports)
 
 
-def register_landing(spark: SparkSession, lake: Lake) -> list[str]:
+def register_landing(
+    spark: SparkSession, lake: Lake, schemas: dict[str, T.StructType] | None = None
+) -> list[str]:
     """Create the database and one external CSV table per landing dataset."""
     catalog.ensure_database(spark, lake.database)
     names = []
     for dataset in lake.datasets:
         path = lake.landing(dataset)
-        declared = parse_schema(SCHEMAS[dataset]) if dataset in SCHEMAS else None
-        schema = landing_schema(spark, path, declared)
+        schema = (schemas or {}).get(dataset) or dataset_schema(spark, lake, dataset)
         catalog.register_csv_table(
             spark, lake.database, dataset, path, schema=schema, multi_line=dataset in FREE_TEXT_DATASETS
         )
@@ -243,8 +259,11 @@ def run_lake(spark: SparkSession, lake: Lake, resume: bool = False) -> list[tupl
     processing tables; store and register the subset; publish and register
     the curated extract.  Every rewritten table is refreshed.
     """
-    fingerprints = {d: convert_dataset(spark, lake, d, resume) for d in lake.datasets}
-    landing = register_landing(spark, lake)
+    fingerprints = landing_fingerprints(spark, lake)
+    schemas = {d: dataset_schema(spark, lake, d) for d in lake.datasets}
+    for d in lake.datasets:
+        convert_dataset(spark, lake, d, resume, fingerprints[d], schemas[d])
+    landing = register_landing(spark, lake, schemas)
     processing = register_processing(spark, lake)
     upstream = fingerprints.get(lake.subset_dataset, "")
     subset = store_subset(spark, lake, upstream, resume)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def zone_files(spark: SparkSession, zone_root: str) -> DataFrame:
-    """One row per data file under ``zone_root``: dataset, path, length.
+    """One row per data file under ``zone_root``: dataset, path, length, modificationTime.
 
     The listing runs through the ``binaryFile`` source with the content column
     pruned, so no file is opened.  Hidden files and markers (names starting
@@ -22,13 +22,14 @@ def zone_files(spark: SparkSession, zone_root: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(zone_root)
-        .select("path", "length")
+        .select("path", "length", "modificationTime")
     )
     return (
         files.withColumn("dataset", F.regexp_extract("path", pattern, 1))
         .where(F.col("dataset") != "")
+        .where(~F.col("dataset").rlike(r"^[._]"))
         .where(~F.regexp_extract("path", r"/([^/]+)$", 1).rlike(r"^[._]"))
-        .select("dataset", "path", "length")
+        .select("dataset", "path", "length", "modificationTime")
     )
 
 
