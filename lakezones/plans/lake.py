@@ -12,6 +12,7 @@ stopped after any step ends in the same state as one uninterrupted run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -151,6 +152,29 @@ def convert_dataset(
     return fingerprint
 
 
+def convert_all(
+    spark: SparkSession, lake: Lake, resume: bool = False, parallel: int = 4
+) -> tuple[dict[str, str], dict[str, T.StructType]]:
+    """Convert every landing dataset; returns their fingerprints and schemas.
+
+    Datasets are independent, so up to ``parallel`` of them are converted at
+    once: their Spark jobs run side by side on the cluster instead of each
+    small dataset leaving most executors idle.
+    """
+    fingerprints = landing_fingerprints(spark, lake)
+    schemas = dict(zip(lake.datasets, _each(parallel, lambda d: dataset_schema(spark, lake, d), lake.datasets)))
+    _each(parallel, lambda d: convert_dataset(spark, lake, d, resume, fingerprints[d], schemas[d]), lake.datasets)
+    return fingerprints, schemas
+
+
+def _each(parallel: int, fn, items):
+    """``fn`` over ``items`` from up to ``parallel`` driver threads, in order."""
+    if parallel <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _refresh_tables_over(spark: SparkSession, database: str, table: str) -> None:
     if spark.catalog.databaseExists(database) and catalog.table_exists(spark, database, table):
         catalog.refresh_table(spark, database, table)
@@ -188,27 +212,29 @@ def register_landing(
 ) -> list[str]:
     """Create the database and one external CSV table per landing dataset."""
     catalog.ensure_database(spark, lake.database)
-    names = []
-    for dataset in lake.datasets:
-        path = lake.landing(dataset)
+
+    def register(dataset: str) -> str:
         schema = (schemas or {}).get(dataset) or dataset_schema(spark, lake, dataset)
         catalog.register_csv_table(
-            spark, lake.database, dataset, path, schema=schema, multi_line=dataset in FREE_TEXT_DATASETS
+            spark, lake.database, dataset, lake.landing(dataset), schema=schema,
+            multi_line=dataset in FREE_TEXT_DATASETS,
         )
-        names.append(dataset)
-    return names
+        return dataset
+
+    return _each(4, register, lake.datasets)
 
 
 def register_processing(spark: SparkSession, lake: Lake, suffix: str = PROCESSING_SUFFIX) -> list[str]:
     """One external Parquet table per processing dataset, schema from the files."""
     catalog.ensure_database(spark, lake.database)
-    names = []
-    for dataset in lake.datasets:
+
+    def register(dataset: str) -> str:
         table = f"{dataset}{suffix}"
         catalog.register_parquet_table(spark, lake.database, table, lake.processing(dataset))
         catalog.refresh_table(spark, lake.database, table)
-        names.append(table)
-    return names
+        return table
+
+    return _each(4, register, lake.datasets)
 
 
 def store_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool = False) -> str:
@@ -259,10 +285,7 @@ def run_lake(spark: SparkSession, lake: Lake, resume: bool = False) -> list[tupl
     processing tables; store and register the subset; publish and register
     the curated extract.  Every rewritten table is refreshed.
     """
-    fingerprints = landing_fingerprints(spark, lake)
-    schemas = {d: dataset_schema(spark, lake, d) for d in lake.datasets}
-    for d in lake.datasets:
-        convert_dataset(spark, lake, d, resume, fingerprints[d], schemas[d])
+    fingerprints, schemas = convert_all(spark, lake, resume)
     landing = register_landing(spark, lake, schemas)
     processing = register_processing(spark, lake)
     upstream = fingerprints.get(lake.subset_dataset, "")
