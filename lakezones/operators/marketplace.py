@@ -64,7 +64,9 @@ def customer_state_rows(customers: DataFrame, *extra: str) -> DataFrame:
     customer has no state or no row.  ``extra`` columns (such as
     customer_unique_id) are carried along with the rows they come from.
     """
-    rows = customers.select("customer_id", *extra, clean_state("customer_state").alias("state"))
+    # Distinct first: repeated rows of one customer collapse map-side, so the
+    # per-customer window sees a handful of rows even for a hot customer.
+    rows = customers.select("customer_id", *extra, clean_state("customer_state").alias("state")).distinct()
     flagged = rows.withColumn(
         "_n_states", F.count("state").over(Window.partitionBy("customer_id"))
     )

@@ -448,3 +448,108 @@ def scorecard(order_items: DataFrame, purchase_orders: DataFrame, order_reviews:
 
 def seller_scorecard(spark: SparkSession, source_root: str) -> DataFrame:
     return scorecard(*_t(spark, source_root, "order_items", "purchase_orders", "order_reviews", "sellers"))
+
+
+CUSTOMER_STATE_LATE_RATE_SQL = f"""
+WITH {_CURRENT}, {_CUSTOMER_STATES},
+d AS (SELECT order_id, customer_id,
+             order_delivered_customer_date > order_estimated_delivery_date + INTERVAL 24 HOUR AS late
+      FROM cur WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+x AS (SELECT DISTINCT d.order_id, d.late, cst.state FROM d LEFT JOIN cst ON d.customer_id = cst.customer_id)
+SELECT state, COUNT(*) AS n_orders, COUNT(*) FILTER (WHERE late) AS n_late,
+       (COUNT(*) FILTER (WHERE late)) / COUNT(*) AS late_rate
+FROM x GROUP BY state
+"""
+
+
+def late_rate_by_customer_state(purchase_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of delivered orders arriving after the estimated day, per buyer state."""
+    delivered = M.delivered_orders(purchase_orders).select("order_id", "customer_id", M.is_late().alias("late"))
+    rows = (
+        delivered.join(M.customer_state_rows(customers), "customer_id", "left")
+        .select("order_id", "late", "state")
+        .distinct()
+    )
+    out = rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count(F.when(F.col("late"), 1)).alias("n_late")
+    )
+    return out.withColumn("late_rate", F.col("n_late") / F.col("n_orders"))
+
+
+def customer_state_late_rate(spark: SparkSession, source_root: str) -> DataFrame:
+    return late_rate_by_customer_state(*_t(spark, source_root, "purchase_orders", "customers"))
+
+
+CATEGORY_FREIGHT_PER_KG_SQL = f"""
+WITH {_ITEMS}
+SELECT t.product_category_name_english AS category, COUNT(*) AS n_items,
+       SUM(it.freight_value) AS freight_total, SUM(p.product_weight_g) / 1000.0 AS weight_kg,
+       SUM(it.freight_value) / (SUM(p.product_weight_g) / 1000.0) AS freight_per_kg
+FROM it JOIN products p ON it.product_id = p.product_id
+LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+WHERE p.product_weight_g > 0
+GROUP BY 1
+"""
+
+
+def freight_per_kg(order_items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Freight paid per kilogram shipped, per English category (NULL if unknown).
+
+    Items of products without a positive weight are left out.  Items are
+    summed per product before meeting the product table.
+    """
+    per_product = (
+        M.items(order_items, "product_id", "freight_value")
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("freight_value").alias("f"))
+    )
+    weights = products.where(F.col("product_weight_g") > 0).select("product_id", "product_weight_g")
+    cats = M.english_categories(products, translation).select("product_id", "category")
+    rows = per_product.join(weights, "product_id").join(cats, "product_id", "left")
+    out = rows.groupBy("category").agg(
+        F.sum("n").cast("bigint").alias("n_items"),
+        F.sum("f").alias("freight_total"),
+        (F.sum(F.col("product_weight_g") * F.col("n")) / 1000.0).alias("weight_kg"),
+    )
+    return out.withColumn("freight_per_kg", F.col("freight_total") / F.col("weight_kg"))
+
+
+def category_freight_per_kg(spark: SparkSession, source_root: str) -> DataFrame:
+    return freight_per_kg(*_t(spark, source_root, "order_items", "products", "category_translation"))
+
+
+SELLER_REPEAT_BUYERS_SQL = """
+WITH so AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+po AS (
+  SELECT DISTINCT c.customer_unique_id, o.order_id
+  FROM (SELECT DISTINCT order_id, customer_id FROM purchase_orders) o
+  JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM customers) c ON o.customer_id = c.customer_id
+),
+per AS (SELECT so.seller_id, po.customer_unique_id, COUNT(DISTINCT so.order_id) AS k
+        FROM so JOIN po ON so.order_id = po.order_id GROUP BY 1, 2)
+SELECT seller_id, COUNT(*) AS n_buyers, COUNT(*) FILTER (WHERE k >= 2) AS n_repeat,
+       (COUNT(*) FILTER (WHERE k >= 2)) / COUNT(*) AS repeat_share
+FROM per GROUP BY seller_id
+"""
+
+
+def repeat_buyers(order_items: DataFrame, purchase_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per seller: people who bought from it, and those who came back.
+
+    A person counts as a repeat buyer of a seller with two or more distinct
+    orders holding that seller's items.  Counts are built per (seller,
+    person) with partial aggregation, so the hot seller is never gathered.
+    """
+    seller_orders = order_items.select("order_id", "seller_id").distinct()
+    people = M.person_orders(purchase_orders, customers)
+    per = seller_orders.join(people, "order_id").groupBy("seller_id", "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("k")
+    )
+    out = per.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_buyers"), F.count(F.when(F.col("k") >= 2, 1)).alias("n_repeat")
+    )
+    return out.withColumn("repeat_share", F.col("n_repeat") / F.col("n_buyers"))
+
+
+def seller_repeat_buyers(spark: SparkSession, source_root: str) -> DataFrame:
+    return repeat_buyers(*_t(spark, source_root, "order_items", "purchase_orders", "customers"))
