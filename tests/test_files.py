@@ -158,3 +158,28 @@ def test_checked_read_parses_declared_types(spark, sf001):
     assert got.exceptAll(read_table(spark, sf001, "order_items")).count() == 0
     inferred = read_csv(spark, path)
     assert dict(inferred.dtypes)["price"] == "double"
+
+
+def test_refresh_shows_rewritten_files(spark, sf001):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_database(spark, db)
+    path = f"{fresh_dir(spark, 'refresh')}/c.parquet"
+    customers = read_table(spark, sf001, "customers")
+    write_parquet(customers, path)
+    catalog.register_parquet_table(spark, db, "c", path)
+    assert spark.table(f"{db}.c").count() == customers.count()
+    write_parquet(customers.where(F.col("customer_state") == "RJ"), path)
+    catalog.refresh_table(spark, db, "c")
+    assert spark.table(f"{db}.c").count() == customers.where(F.col("customer_state") == "RJ").count()
+
+
+def test_dropped_csv_table_leaves_its_files(spark, sf001):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_database(spark, db)
+    path = f"{fresh_dir(spark, 'drop')}/s.csv"
+    write_csv(read_table(spark, sf001, "sellers"), path)
+    catalog.register_csv_table(spark, db, "s", path, schema=read_table(spark, sf001, "sellers").schema)
+    catalog.drop_table(spark, db, "s")
+    catalog.drop_table(spark, db, "s")
+    assert not catalog.table_exists(spark, db, "s")
+    assert read_csv(spark, path, read_table(spark, sf001, "sellers").schema).count() == read_table(spark, sf001, "sellers").count()
