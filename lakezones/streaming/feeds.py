@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lakezones.operators.merge import merge_latest, read_merged, read_table_or_none
+from lakezones.operators.merge import BUCKET, bucket_of, merge_latest, read_merged, read_table_or_none
 from lakezones.sources.sinks import write_parquet
 
 
@@ -48,16 +48,27 @@ def upsert_stream(
     n_buckets: int = 64,
     available_now: bool = True,
     query_name: str | None = None,
+    counts_path: str | None = None,
+    count_by: str = "order_status",
 ) -> StreamingQuery:
     """Upsert every micro-batch into a keyed table (newest ``order_col`` wins).
 
     The merge is idempotent, so a batch replayed after a failure between its
-    write and its commit leaves the same table.
+    write and its commit leaves the same table.  With ``counts_path`` the
+    query also keeps a live count of current rows per ``count_by`` value:
+    counts are kept per bucket, and after each batch only the buckets it
+    touched are counted again and replaced, so the work per batch follows the
+    batch, not the table.
     """
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_latest(spark, table_path, batch, keys, order_col, n_buckets)
+        if counts_path:
+            touched = batch.select(bucket_of(keys, n_buckets).alias(BUCKET)).distinct()
+            current = spark.read.parquet(table_path).join(touched, BUCKET, "left_semi")
+            counts = current.groupBy(BUCKET, count_by).agg(F.count(F.lit(1)).alias("n"))
+            write_parquet(counts, counts_path, partition_by=[BUCKET])
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if query_name:
@@ -67,12 +78,12 @@ def upsert_stream(
     return _run(writer.start(), available_now)
 
 
-def status_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Orders per current status, from the keyed current-orders table."""
-    table = read_table_or_none(spark, table_path)
+def status_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Orders per current status, summed over the live per-bucket counts."""
+    table = read_table_or_none(spark, counts_path)
     if table is None:
         return spark.createDataFrame([], "order_status string, n_orders bigint")
-    return table.groupBy("order_status").agg(F.count(F.lit(1)).alias("n_orders"))
+    return table.groupBy("order_status").agg(F.sum("n").cast("bigint").alias("n_orders"))
 
 
 def _overwrite_result(table_path: str):
