@@ -57,27 +57,42 @@ REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
 def orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose reference finds no parent, per relationship.
 
-    Child values are counted per distinct value first (hot keys collapse
-    map-side), then matched against the parent's distinct values.
+    Every child table is scanned once for all of its references: its columns
+    are unpivoted into (relationship, value) rows and counted per distinct
+    value (hot keys collapse map-side).  The parents' distinct values are
+    unpivoted the same way, and one join on (relationship, value) finds the
+    orphans of all relationships together.
     """
-    parts = []
+    def unpivot(table: str, pairs: list[tuple[str, str]]) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(rel).alias("relationship"), F.col(c).alias("v")) for rel, c in pairs])
+        return tables[table].select(F.explode(cells).alias("cell")).select("cell.relationship", "cell.v")
+
+    by_child: dict[str, list[tuple[str, str]]] = {}
+    by_parent: dict[str, list[tuple[str, str]]] = {}
     for child, ccol, parent, pcol in RELATIONSHIPS:
-        values = (
-            tables[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("v")).agg(F.count(F.lit(1)).alias("k"))
-        )
-        parent_values = (
-            tables[parent].select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
-            .withColumn("found", F.lit(True))
-        )
-        parts.append(
-            values.join(parent_values, "v", "left")
-            .agg(
-                F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_rows"),
-                F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("k"))), F.lit(0)).cast("bigint").alias("n_orphans"),
-            )
-            .select(F.lit(_relationship_name(child, ccol, parent, pcol)).alias("relationship"), "n_rows", "n_orphans")
+        rel = _relationship_name(child, ccol, parent, pcol)
+        by_child.setdefault(child, []).append((rel, ccol))
+        by_parent.setdefault(parent, []).append((rel, pcol))
+    children = reduce(DataFrame.unionByName, [unpivot(t, p) for t, p in by_child.items()])
+    parents = reduce(DataFrame.unionByName, [unpivot(t, p) for t, p in by_parent.items()])
+    values = children.where(F.col("v").isNotNull()).groupBy("relationship", "v").agg(F.count(F.lit(1)).alias("k"))
+    known = parents.where(F.col("v").isNotNull()).distinct().withColumn("found", F.lit(True))
+    counted = (
+        values.join(known, ["relationship", "v"], "left")
+        .groupBy("relationship")
+        .agg(
+            F.sum("k").alias("n_rows"),
+            F.sum(F.when(F.col("found").isNull(), F.col("k"))).alias("n_orphans"),
         )
-    return reduce(DataFrame.unionByName, parts)
+    )
+    # Every relationship gets its row, also when its child column is empty.
+    spark = children.sparkSession
+    names = spark.createDataFrame([(_relationship_name(*r),) for r in RELATIONSHIPS], "relationship string")
+    return names.join(counted, "relationship", "left").select(
+        "relationship",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_orphans", F.lit(0)).cast("bigint").alias("n_orphans"),
+    )
 
 
 def referential_integrity_report(spark: SparkSession, source_root: str) -> DataFrame:
