@@ -38,6 +38,8 @@ def _propagate(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
+        # In a big component most nodes end on one label; adaptive skew-join
+        # splitting spreads that key of the jump join over several tasks.
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         updated = (
             spread.join(parent, "label", "left")
