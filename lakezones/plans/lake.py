@@ -122,8 +122,24 @@ def _write_manifest(spark: SparkSession, lake: Lake, step: str, fingerprint: str
     )
 
 
-def _step_done(spark: SparkSession, lake: Lake, step: str, fingerprint: str, resume: bool) -> bool:
-    return resume and _read_manifest(spark, lake, step) == fingerprint
+def _output_present(spark: SparkSession, path: str, fmt: str) -> bool:
+    """The step's output can be opened (resolving lists files; no job runs)."""
+    try:
+        spark.read.format(fmt).load(path) if fmt == "parquet" else spark.read.text(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _step_done(
+    spark: SparkSession, lake: Lake, step: str, fingerprint: str, resume: bool, output: str, fmt: str = "parquet"
+) -> bool:
+    """A resumed run skips a step whose manifest matches and whose output is there."""
+    return (
+        resume
+        and _read_manifest(spark, lake, step) == fingerprint
+        and _output_present(spark, output, fmt)
+    )
 
 
 # Steps ---------------------------------------------------------------------
@@ -144,7 +160,7 @@ def convert_dataset(
     """
     fingerprint = fingerprint or landing_fingerprints(spark, lake)[dataset]
     step = f"convert-{dataset}"
-    if not _step_done(spark, lake, step, fingerprint, resume):
+    if not _step_done(spark, lake, step, fingerprint, resume, lake.processing(dataset)):
         df = read_landing(spark, lake, dataset, schema)
         write_parquet(df, lake.processing(dataset), sources=[lake.landing(dataset)])
         _refresh_tables_over(spark, lake.database, f"{dataset}{PROCESSING_SUFFIX}")
@@ -242,7 +258,7 @@ def store_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool =
     table = f"{lake.subset_name}{PROCESSING_SUFFIX}"
     fingerprint = f"{upstream}|{lake.subset_column}={lake.subset_value}"
     step = "subset"
-    if not _step_done(spark, lake, step, fingerprint, resume):
+    if not _step_done(spark, lake, step, fingerprint, resume, lake.subset_path):
         source_path = lake.processing(lake.subset_dataset)
         source = spark.read.parquet(source_path)
         subset = source.where(F.col(lake.subset_column) == F.lit(lake.subset_value))
@@ -258,7 +274,7 @@ def publish_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool
     table = f"{lake.subset_name}{CURATED_SUFFIX}"
     step = "publish"
     subset = spark.read.parquet(lake.subset_path)
-    if not _step_done(spark, lake, step, upstream, resume):
+    if not _step_done(spark, lake, step, upstream, resume, lake.curated_path, "text"):
         write_csv(subset, lake.curated_path, sources=[lake.subset_path])
         _write_manifest(spark, lake, step, upstream)
     catalog.register_csv_table(spark, lake.database, table, lake.curated_path, schema=subset.schema)
@@ -282,20 +298,20 @@ def run_lake(spark: SparkSession, lake: Lake, resume: bool = False) -> list[tupl
     """Run the whole load and return (zone, table) of every registered table.
 
     Steps: convert every landing dataset; register the landing and the
-    processing tables; store and register the subset; publish and register
-    the curated extract.  Every rewritten table is refreshed.
+    processing tables; store and register the subset and publish and
+    register the curated extract (when the subset's dataset is part of the
+    lake).  Every rewritten table is refreshed.
     """
     fingerprints, schemas = convert_all(spark, lake, resume)
     landing = register_landing(spark, lake, schemas)
     processing = register_processing(spark, lake)
-    upstream = fingerprints.get(lake.subset_dataset, "")
-    subset = store_subset(spark, lake, upstream, resume)
-    curated = publish_subset(spark, lake, f"{upstream}|{lake.subset_column}={lake.subset_value}", resume)
-    return (
-        [("landing", t) for t in landing]
-        + [("processing", t) for t in processing]
-        + [("processing", subset), ("curated", curated)]
-    )
+    entries = [("landing", t) for t in landing] + [("processing", t) for t in processing]
+    if lake.subset_dataset in lake.datasets:
+        upstream = fingerprints[lake.subset_dataset]
+        subset = store_subset(spark, lake, upstream, resume)
+        curated = publish_subset(spark, lake, f"{upstream}|{lake.subset_column}={lake.subset_value}", resume)
+        entries += [("processing", subset), ("curated", curated)]
+    return entries
 
 
 def lake_full_reload(spark: SparkSession, lake: Lake) -> DataFrame:
