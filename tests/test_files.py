@@ -192,3 +192,31 @@ def test_resume_redoes_a_step_whose_output_is_missing(spark, sf001):
     L._write_manifest(spark, lake, "convert-sellers", fingerprint)
     report = {(r.zone, r.table_name): r.n_rows for r in L.lake_resume(spark, lake).collect()}
     assert report[("processing", "sellers_pqt")] == read_table(spark, sf001, "sellers").count()
+
+
+def test_malformed_landing_line_fails_the_load(spark):
+    # Made-up landing file whose second data line lost a field.
+    lake = _lake(spark, ["category_translation"])
+    folder = lake.landing("category_translation").removeprefix("file:")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("product_category_name,product_category_name_english\nbeleza_saude,health_beauty\nesporte_lazer\n")
+    with pytest.raises(Exception):
+        L.convert_landing(spark, lake).collect()
+
+
+def test_random_text_survives_csv(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Any text but the NUL character, which the reader reserves for NULL.
+    texts = st.text(alphabet=st.characters(blacklist_characters="\x00", blacklist_categories=("Cs",)), max_size=40)
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(st.one_of(st.none(), texts), min_size=1, max_size=150))
+    def roundtrip(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+        back = files.csv_roundtrip(spark, df, f"{fresh_dir(spark, 'prop')}/p.csv", writes=1)
+        assert sorted(back.collect()) == sorted(df.collect())
+
+    roundtrip()
