@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakezones import catalog
 from lakezones.config import FREE_TEXT_DATASETS, schema_of
 from lakezones.functions.time import month_of
+from lakezones.operators import basic
 from lakezones.operators import marketplace as M
 from lakezones.session import fresh_dir, read_table, table_path, unique_name
 from lakezones.sources.csv import read_csv, read_csv_checked, read_csv_quarantined
@@ -99,3 +100,93 @@ def load_with_quarantine(spark: SparkSession, landing_path: str, dataset: str, t
     parsed = read_csv_quarantined(spark, landing_path, schema, multi_line=dataset in FREE_TEXT_DATASETS)
     write_parquet(parsed, target, partition_by=["ok"], sources=[landing_path])
     return spark.read.schema(parsed.schema).parquet(target).select(*schema.fieldNames(), "ok", "raw_line")
+
+
+# Single operators over one table -------------------------------------------
+
+PARQUET_SCAN_SQL = "SELECT * FROM products"
+
+
+def parquet_scan(spark: SparkSession, source_root: str, dataset: str = "products") -> DataFrame:
+    """A Parquet dataset read by path with the schema stored in its files."""
+    return spark.read.parquet(table_path(source_root, dataset))
+
+
+TABLE_SCAN_SQL = "SELECT * FROM sellers"
+
+
+def table_scan(spark: SparkSession, source_root: str, dataset: str = "sellers", database: str = "lake") -> DataFrame:
+    """A dataset registered as an external table, then opened by qualified name."""
+    catalog.ensure_database(spark, database)
+    name = catalog.register_parquet_table(spark, database, f"{dataset}_pqt", table_path(source_root, dataset))
+    return spark.table(name)
+
+
+SELECT_ALL_SQL = "SELECT * FROM customers"
+
+
+def select_all(spark: SparkSession, source_root: str) -> DataFrame:
+    return basic.select_all(read_table(spark, source_root, "customers"))
+
+
+FILTER_CONJUNCTION_SQL = "SELECT * FROM customers WHERE customer_state = 'SP' AND customer_city = 'sao paulo'"
+
+
+def filter_conjunction(
+    spark: SparkSession, source_root: str, state: str = "SP", city: str = "sao paulo"
+) -> DataFrame:
+    return basic.filter_conjunction(read_table(spark, source_root, "customers"), {"customer_state": state, "customer_city": city})
+
+
+COUNT_ROWS_SQL = "SELECT COUNT(*) AS n_rows FROM order_items"
+
+
+def count_rows(spark: SparkSession, source_root: str, dataset: str = "order_items") -> DataFrame:
+    return basic.count_rows(read_table(spark, source_root, dataset), "n_rows")
+
+
+PARQUET_OVERWRITE_SQL = "SELECT * FROM customers WHERE customer_state = 'SP'"
+
+
+def parquet_overwrite(spark: SparkSession, source_root: str, state: str = "SP", target: str | None = None) -> DataFrame:
+    """Write all customers, overwrite the same path with one state, read back."""
+    path = target or f"{fresh_dir(spark, 'overwrite')}/customers.parquet"
+    customers = read_table(spark, source_root, "customers")
+    write_parquet(customers, path, sources=[table_path(source_root, "customers")])
+    write_parquet(customers.where(F.col("customer_state") == state), path, sources=[table_path(source_root, "customers")])
+    return spark.read.parquet(path)
+
+
+REFRESH_TABLE_SQL = "SELECT * FROM customers WHERE customer_state = 'RJ'"
+
+
+def refresh_table(spark: SparkSession, source_root: str, state: str = "RJ", database: str = "lake") -> DataFrame:
+    """Read a table, rewrite its files, refresh it, and read it again.
+
+    Without the refresh Spark would keep the first read's file listing and
+    fail on the removed files.
+    """
+    catalog.ensure_database(spark, database)
+    path = f"{fresh_dir(spark, 'refresh')}/customers.parquet"
+    customers = read_table(spark, source_root, "customers")
+    write_parquet(customers, path)
+    table = unique_name("customers_refresh")
+    name = catalog.register_parquet_table(spark, database, table, path)
+    spark.table(name).count()
+    write_parquet(customers.where(F.col("customer_state") == state), path)
+    catalog.refresh_table(spark, database, table)
+    return spark.table(name)
+
+
+CREATE_DATABASE_SQL = "SELECT * FROM category_translation"
+
+
+def create_database(spark: SparkSession, source_root: str) -> DataFrame:
+    """Create a database, add a table, create the database again, read the table."""
+    database = unique_name("lake")
+    catalog.ensure_database(spark, database)
+    name = catalog.register_parquet_table(
+        spark, database, "category_translation_pqt", table_path(source_root, "category_translation")
+    )
+    catalog.ensure_database(spark, database)
+    return spark.table(name)

@@ -220,3 +220,23 @@ def test_random_text_survives_csv(spark):
         assert sorted(back.collect()) == sorted(df.collect())
 
     roundtrip()
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (files.parquet_scan, files.PARQUET_SCAN_SQL),
+        (files.table_scan, files.TABLE_SCAN_SQL),
+        (files.select_all, files.SELECT_ALL_SQL),
+        (files.filter_conjunction, files.FILTER_CONJUNCTION_SQL),
+        (files.count_rows, files.COUNT_ROWS_SQL),
+        (files.parquet_overwrite, files.PARQUET_OVERWRITE_SQL),
+        (files.refresh_table, files.REFRESH_TABLE_SQL),
+        (files.create_database, files.CREATE_DATABASE_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_single_operators_match_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same_bag(job(spark, root), root, sql)
