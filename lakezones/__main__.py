@@ -1,8 +1,10 @@
-"""Command line: run the lake load or one report with spark-submit.
+"""Command line: run the lake load or one report.
 
-    spark-submit -m lakezones load   --root s3a://bucket/lake --database lake
-    spark-submit -m lakezones resume --root s3a://bucket/lake --database lake
-    spark-submit -m lakezones report seller_scorecard --source s3a://bucket/snapshot --output s3a://bucket/out/scorecard
+    python -m lakezones load   --root s3a://bucket/lake --database lake
+    python -m lakezones resume --root s3a://bucket/lake --database lake
+    python -m lakezones report seller_scorecard --source s3a://bucket/snapshot --output s3a://bucket/out/scorecard
+
+On a cluster, submit this file with the package in ``--py-files``.
 
 ``load`` and ``resume`` print one row per registered table; ``report``
 writes the report as Parquet to ``--output`` (replacing what is there).
