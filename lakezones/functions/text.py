@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakezones.session import ship_package
+
 # Word characters: Unicode letters and decimal digits.  A word is a maximal run.
 WORD_SEPARATORS = r"[^\p{L}\p{Nd}]+"
 
@@ -50,6 +52,7 @@ def with_city_key(df: DataFrame, city_col: str, out_col: str = "city_key") -> Da
     Python helper runs over the distinct values only and the small mapping is
     joined back (broadcast by the adaptive planner from its measured size).
     """
+    ship_package(df.sparkSession)
     mapping = df.select(city_col).where(F.col(city_col).isNotNull()).distinct()
     mapping = mapping.withColumn(out_col, city_key(city_col))
     return df.join(mapping, city_col, "left")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakezones.session import ship_package
+
 _SUMMARY_SCHEMA = "key string, cnt bigint, is_total boolean"
 
 
@@ -50,6 +52,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> Da
     estimate is at least ``share * n - n / (k + 1)``, so every key at or
     above ``share`` is present.
     """
+    ship_package(df.sparkSession)
     summaries = df.select(column).mapInPandas(_summaries(k, column), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("key", "is_total").agg(F.sum("cnt").alias("cnt"))
     total = merged.where("is_total").agg(F.sum("cnt")).scalar()

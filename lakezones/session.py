@@ -60,3 +60,35 @@ def read_table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for databases and views of one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Arrow-batched helpers run in Python worker processes, which import the
+    package.  When it is not installed on the cluster, a zip of it is added
+    to the session once (``SparkContext.addPyFile``), which Spark copies to
+    every executor and puts on the workers' path.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_root(spark)
+    local = root.removeprefix("file:") if (root.startswith("file:") or "://" not in root) else tempfile.mkdtemp(prefix="run-")
+    target_dir = os.path.join(local, "lakezones", f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "lakezones.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakezones.operators.merge import BUCKET, bucket_of, merge_latest, read_merged, read_table_or_none
+from lakezones.session import ship_package
 from lakezones.sources.sinks import write_parquet
 
 
@@ -204,6 +205,7 @@ def late_updates_stream(
     The per-order state lives in the streaming state store; a replayed batch
     re-emits the same rows into the same batch folder, which is overwritten.
     """
+    ship_package(stream.sparkSession)
     snapshots = stream.select("order_id", "order_status", "updated_at", "ingested_at")
     stale = snapshots.groupBy("order_id").applyInPandasWithState(
         _flag_stale, _SNAPSHOT, _STATE, "append", GroupStateTimeout.NoTimeout
