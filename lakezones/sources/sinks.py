@@ -27,28 +27,32 @@ def _refuse_overlap(df: DataFrame, target: str, sources: Iterable[str]) -> None:
             raise OverlappingPathError(f"refusing to overwrite {target}: it holds input {src}")
 
 
+def _writer(df: DataFrame, path: str, mode: str, parts: list[str], dynamic: bool, sources: Iterable[str]):
+    if not (parts and dynamic):
+        _refuse_overlap(df, path, sources)
+    writer = df.write.mode(mode)
+    if parts:
+        writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    return writer
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
     mode: str = "overwrite",
     partition_by: Iterable[str] = (),
     sources: Iterable[str] = (),
+    dynamic: bool = True,
 ) -> None:
     """Write ``df`` as a Parquet dataset, by default replacing what is there.
 
-    With ``partition_by`` the write uses dynamic partition overwrite, so only
-    the partitions present in ``df`` are replaced, after every task has read
-    its input; such a write may read the partitions it replaces (a merge).
-    A plain overwrite clears the target first and so refuses to touch its
-    own input.
+    With ``partition_by`` and ``dynamic`` the write uses dynamic partition
+    overwrite, so only the partitions present in ``df`` are replaced, after
+    every task has read its input; such a write may read the partitions it
+    replaces (a merge).  Any other overwrite clears the target first and so
+    refuses to touch its own input.
     """
-    parts = list(partition_by)
-    if not parts:
-        _refuse_overlap(df, path, sources)
-    writer = df.write.mode(mode)
-    if parts:
-        writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    _writer(df, path, mode, list(partition_by), dynamic, sources).parquet(path)
 
 
 def write_csv(
@@ -58,14 +62,12 @@ def write_csv(
     dialect: CsvDialect = DIALECT,
     partition_by: Iterable[str] = (),
     sources: Iterable[str] = (),
+    dynamic: bool = True,
 ) -> None:
     """Write ``df`` as CSV part files, each with a header line.
 
-    Arrays, maps and structs are refused by Spark's CSV writer.
+    Partitioned writes replace only the partitions present unless
+    ``dynamic`` is off.  Arrays, maps and structs are refused by Spark's CSV
+    writer.
     """
-    _refuse_overlap(df, path, sources)
-    writer = df.write.mode(mode).options(**dialect.write_options())
-    parts = list(partition_by)
-    if parts:
-        writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+    _writer(df, path, mode, list(partition_by), dynamic, sources).options(**dialect.write_options()).csv(path)

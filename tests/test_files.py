@@ -240,3 +240,15 @@ def test_random_text_survives_csv(spark):
 def test_single_operators_match_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_bag(job(spark, root), root, sql)
+
+
+def test_static_partitioned_overwrite_drops_missing_partitions(spark, sf001):
+    path = f"{fresh_dir(spark, 'parts')}/c.csv"
+    customers = read_table(spark, sf001, "customers").where(F.col("customer_state").isin("SP", "RJ"))
+    write_csv(customers, path, partition_by=["customer_state"], dynamic=False)
+    write_csv(customers.where(F.col("customer_state") == "SP"), path, partition_by=["customer_state"], dynamic=False)
+    states = {r[0] for r in spark.read.options(header=True).csv(path).select("customer_state").distinct().collect()}
+    assert states == {"SP"}
+    write_csv(customers.where(F.col("customer_state") == "RJ"), path, partition_by=["customer_state"])
+    states = {r[0] for r in spark.read.options(header=True).csv(path).select("customer_state").distinct().collect()}
+    assert states == {"SP", "RJ"}
