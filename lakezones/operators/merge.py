@@ -28,12 +28,14 @@ def bucket_of(keys: Sequence[str], n_buckets: int):
 def _newest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Newest row per key; stored rows (_src 0) win ties with incoming ones.
 
-    Rows are clustered by bucket once; the window (bucket, key) and the
-    partitioned write both reuse that clustering, so one shuffle serves both.
+    ``row_number() = 1`` is planned with a partial group limit before the
+    shuffle, so even a key repeated across a third of the batch leaves one
+    row per map task.  The survivors are then clustered by bucket, so each
+    bucket is written by one task into few files.
     """
     w = Window.partitionBy(BUCKET, *keys).orderBy(F.col(order_col).desc(), F.col("_src").asc())
-    clustered = df.repartition(BUCKET)
-    return clustered.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
+    newest = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
+    return newest.repartition(BUCKET)
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
