@@ -173,3 +173,77 @@ def shared_ids(order_reviews: DataFrame) -> DataFrame:
 
 def shared_review_ids(spark: SparkSession, source_root: str) -> DataFrame:
     return shared_ids(read_table(spark, source_root, "order_reviews"))
+
+
+SELLER_RESPONSE_BY_STATE_SQL = f"""
+WITH {_REVIEWS},
+h AS (SELECT review_id, order_id,
+             date_diff('second', review_creation_date, review_answer_timestamp) / 3600.0 AS hours
+      FROM rv WHERE review_answer_timestamp IS NOT NULL),
+os AS (SELECT DISTINCT it.order_id, s.seller_state FROM order_items it LEFT JOIN sellers s ON it.seller_id = s.seller_id)
+SELECT os.seller_state, COUNT(*) AS n_reviews, AVG(h.hours) AS avg_hours
+FROM h JOIN os ON h.order_id = os.order_id GROUP BY 1
+"""
+
+
+def response_by_seller_state(order_reviews: DataFrame, order_items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Review answer time per seller state of the reviewed order's items.
+
+    A review counts once under each distinct seller state among its order's
+    items (an unlisted seller gives NULL); reviews of orders without items
+    are left out.
+    """
+    hours = hours_between("review_creation_date", "review_answer_timestamp")
+    rv = (
+        M.reviews(order_reviews, "review_creation_date", "review_answer_timestamp")
+        .where(F.col("review_answer_timestamp").isNotNull())
+        .select("review_id", "order_id", hours.alias("hours"))
+    )
+    order_states = (
+        order_items.select("order_id", "seller_id")
+        .distinct()
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    return rv.join(order_states, "order_id").groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("hours").alias("avg_hours")
+    )
+
+
+def seller_response_by_state(spark: SparkSession, source_root: str) -> DataFrame:
+    return response_by_seller_state(
+        *[read_table(spark, source_root, n) for n in ("order_reviews", "order_items", "sellers")]
+    )
+
+
+PRODUCT_PHOTO_EFFECT_SQL = """
+WITH rv AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews),
+op AS (SELECT DISTINCT it.order_id, p.product_photos_qty AS photos
+       FROM order_items it JOIN products p ON it.product_id = p.product_id)
+SELECT op.photos AS product_photos_qty, COUNT(*) AS n_reviews, AVG(rv.review_score) AS avg_score
+FROM rv JOIN op ON rv.order_id = op.order_id GROUP BY 1
+"""
+
+
+def photo_effect(order_reviews: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Average review score by the number of photos of the order's products.
+
+    A review counts once under each distinct photo count among its order's
+    products (NULL when a product has no photo figure).
+    """
+    rv = M.reviews(order_reviews, "review_score")
+    order_photos = (
+        order_items.select("order_id", "product_id")
+        .distinct()
+        .join(products.select("product_id", "product_photos_qty"), "product_id")
+        .select("order_id", "product_photos_qty")
+        .distinct()
+    )
+    return rv.join(order_photos, "order_id").groupBy("product_photos_qty").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("avg_score")
+    )
+
+
+def product_photo_effect(spark: SparkSession, source_root: str) -> DataFrame:
+    return photo_effect(*[read_table(spark, source_root, n) for n in ("order_reviews", "order_items", "products")])
