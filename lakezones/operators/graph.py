@@ -83,7 +83,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src"
         .repartition("b")
         .checkpoint()
     )
-    core_nodes = core_edges.select(F.col("a").alias("node")).distinct()
+    # Every node with two or more neighbours is a core node, also a hub whose
+    # neighbours are all leaves and so has no core edge.
+    core_nodes = degree.where(F.col("deg") >= 2).select("node")
     core = _propagate(core_edges, core_nodes)
     # A component's label drops to its smallest hanging leaf.
     leaf_min = (

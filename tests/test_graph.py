@@ -52,3 +52,18 @@ def test_buyer_seller_components_match_union_find(spark, request, which):
     hot = read_table(spark, root, "order_items").groupBy("seller_id").count().orderBy("count", ascending=False).first()[0]
     hot_component = next(r.component for r in got if r.node_type == "seller" and r.node_id == hot)
     assert sizes[hot_component] == max(sizes.values())
+
+
+def test_random_graphs_match_union_find(spark):
+    import random
+
+    rng = random.Random(11)
+    for trial in range(3):
+        n = rng.randint(20, 120)
+        # Made-up graph: a long chain, a star around a hub, random extra edges.
+        edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(0, n // 3)]
+        edges += [("hub", f"n{rng.randrange(n):03d}") for _ in range(n // 4)]
+        edges += [(f"n{rng.randrange(n):03d}", f"n{rng.randrange(n):03d}") for _ in range(n // 5)]
+        df = spark.createDataFrame(edges, "src string, dst string")
+        got = {r.node: r.component for r in connected_components(spark, df).collect()}
+        assert got == _union_find(edges), trial
