@@ -1,14 +1,10 @@
-"""Connected components of an undirected graph by min-label propagation.
+"""Connected components of an undirected graph by alternating star operations.
 
-Two reductions keep the rounds few and small:
-
-* Leaves (nodes with one neighbour) are set aside before propagation; each
-  takes its neighbour's component afterwards, and a component's label is
-  lowered to its smallest leaf.  In a marketplace most buyers buy from one
-  seller, so most nodes are leaves.
-* Each round, after taking the smallest label among its neighbours, a node
-  also takes the label of its label (pointer jumping), which shortens long
-  chains geometrically instead of one hop per round.
+Every round hangs the neighbours of a node under the smallest node among them,
+first the larger neighbours, then the smaller ones.  The edge set never grows,
+and after a few rounds each component is a star around its smallest node.  A
+hub costs no task more than its share: rounds are joins, whose hot keys
+adaptive execution splits, and minimum aggregations, which combine map-side.
 """
 
 from __future__ import annotations
@@ -19,86 +15,39 @@ from pyspark.sql import functions as F
 from lakezones.session import ensure_checkpoint_dir
 
 
-def _propagate(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, label) with label the smallest node of the component.
-
-    Rounds repeat until no label changes, so the result is exact.  Each
-    round's labels are checkpointed to the shared folder, which cuts the
-    lineage and lets a lost executor cost one round, not the whole job.
-    """
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        sent = edges.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label", F.lit(None).cast("string").alias("old")
-        )
-        # The previous label rides along as ``old``, so spotting a change
-        # needs no extra join.
-        spread = (
-            sent.unionByName(labels.withColumn("old", F.col("label")))
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        )
-        # In a big component most nodes end on one label; adaptive skew-join
-        # splitting spreads that key of the jump join over several tasks.
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        updated = (
-            spread.join(parent, "label", "left")
-            .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
-            .withColumn("changed", F.col("label") < F.col("old"))
-            .drop("old")
-            .checkpoint()
-        )
-        labels = updated.drop("changed")
-        if updated.where("changed").limit(1).count() == 0:
-            return labels
+def _under_smallest(edges: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
+    """Hang the ``v`` of every ``u`` that pass ``keep`` under u's smallest node."""
+    lowest = edges.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return edges.join(lowest, "u").where(keep).select(F.col("v").alias("u"), F.col("low").alias("v")), lowest
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(node, component): the smallest node connected to each node."""
+    """(node, component): the smallest node connected to each node of an edge.
+
+    An edge from a node to itself only adds the node; edges with a null end
+    are left out.  The edges of each round are checkpointed to the shared
+    folder, so a lost executor costs one round, not the job.
+    """
     ensure_checkpoint_dir(spark)
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
-    )
-    degree = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-    leaves = degree.where(F.col("deg") == 1).select("node")
-    # Leaf -> its one neighbour; pairs of leaves form components of two.
-    attached = (
-        both.join(leaves.withColumnRenamed("node", "a"), "a")
-        .select(F.col("a").alias("leaf"), F.col("b").alias("anchor"))
-        .checkpoint()
-    )
-    leaves = attached.select(F.col("leaf").alias("node"))
-    leaf_pairs = attached.join(leaves.withColumnRenamed("node", "anchor"), "anchor").select(
-        F.col("leaf").alias("node"), F.least("leaf", "anchor").alias("component")
-    )
-    hanging = attached.join(leaves.withColumnRenamed("node", "anchor"), "anchor", "left_anti")
-    core_edges = (
-        both.join(attached.select(F.col("leaf").alias("a")), "a", "left_anti")
-        .join(attached.select(F.col("leaf").alias("b")), "b", "left_anti")
-        .repartition("b")
-        .checkpoint()
-    )
-    # Every node with two or more neighbours is a core node, also a hub whose
-    # neighbours are all leaves and so has no core edge.
-    core_nodes = degree.where(F.col("deg") >= 2).select("node")
-    core = _propagate(core_edges, core_nodes)
-    # A component's label drops to its smallest hanging leaf.
-    leaf_min = (
-        hanging.join(core.withColumnRenamed("node", "anchor"), "anchor")
-        .groupBy("label")
-        .agg(F.min("leaf").alias("leaf_min"))
-    )
-    final = core.join(leaf_min, "label", "left").select(
-        "node", F.least("label", F.coalesce("leaf_min", "label")).alias("component")
-    )
-    leaf_rows = hanging.join(final.withColumnRenamed("node", "anchor"), "anchor").select(
-        F.col("leaf").alias("node"), "component"
+    pairs = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).where("s IS NOT NULL AND d IS NOT NULL")
+    # Self-loops ride along as their own component until the end.
+    stars = pairs.select(F.greatest("s", "d").alias("u"), F.least("s", "d").alias("v")).distinct().checkpoint()
+    alone = stars.where("u = v")
+    stars = stars.where("u <> v")
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large, _ = _under_smallest(both, F.col("v") > F.col("u"))
+        small, lowest = _under_smallest(large.distinct(), F.col("v") != F.col("low"))
+        stars = small.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct().checkpoint()
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before or now[0] == 0:
+            break
+        before = now
+    roots = stars.select(F.col("v").alias("u"), "v")
+    return (
+        stars.unionByName(roots)
+        .unionByName(alone)
+        .groupBy(F.col("u").alias("node"))
+        .agg(F.min("v").alias("component"))
     )
-    connected = final.unionByName(leaf_rows).unionByName(leaf_pairs)
-    alone = nodes.join(connected, "node", "left_anti").select("node", F.col("node").alias("component"))
-    return connected.unionByName(alone)
