@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lakezones.session import fresh_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    It cuts the lineage: what follows reads a file that every executor can
+    reach, and repeats none of the work before it when an executor is lost.
+    """
+    path = f"{fresh_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
