@@ -10,17 +10,22 @@ resumes from its checkpoint without losing or doubling rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lakezones.operators.merge import BUCKET, bucket_of, merge_latest, read_merged, read_table_or_none
-from lakezones.session import ship_package
+from lakezones.operators.merge import (
+    BUCKET,
+    current_version,
+    merge_latest,
+    read_buckets,
+    read_merged,
+    replace_buckets,
+    update_buckets,
+)
 from lakezones.sources.sinks import write_parquet
 
 
@@ -64,12 +69,14 @@ def upsert_stream(
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(spark, table_path, batch, keys, order_col, n_buckets)
-        if counts_path:
-            touched = batch.select(bucket_of(keys, n_buckets).alias(BUCKET)).distinct()
-            current = spark.read.parquet(table_path).join(touched, BUCKET, "left_semi")
-            counts = current.groupBy(BUCKET, count_by).agg(F.count(F.lit(1)).alias("n"))
-            write_parquet(counts, counts_path, partition_by=[BUCKET])
+        touched = merge_latest(spark, table_path, batch, keys, order_col, n_buckets)
+        if counts_path and touched:
+            orders, counted = current_version(spark, table_path), current_version(spark, counts_path)
+            if counted and counted.n_buckets != orders.n_buckets:
+                touched = sorted(orders.folders)
+            counts = read_buckets(spark, table_path, orders, touched).groupBy(BUCKET, count_by)
+            counts = counts.agg(F.count(F.lit(1)).alias("n"))
+            replace_buckets(spark, counts_path, counts, touched, orders.n_buckets, counted)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if query_name:
@@ -81,17 +88,16 @@ def upsert_stream(
 
 def status_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Orders per current status, summed over the live per-bucket counts."""
-    table = read_table_or_none(spark, counts_path)
-    if table is None:
+    if current_version(spark, counts_path) is None:
         return spark.createDataFrame([], "order_status string, n_orders bigint")
-    return table.groupBy("order_status").agg(F.sum("n").cast("bigint").alias("n_orders"))
+    return read_merged(spark, counts_path).groupBy("order_status").agg(F.sum("n").cast("bigint").alias("n_orders"))
 
 
 def _overwrite_result(table_path: str):
     """A foreachBatch sink that replaces the table with the batch's rows."""
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        write_parquet(batch, table_path)
+        write_parquet(batch, table_path, sources=())
 
     return sink
 
@@ -141,91 +147,48 @@ def payment_totals_stream(
 
 # Late snapshots -----------------------------------------------------------
 
-_SNAPSHOT = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("order_status", T.StringType()),
-        T.StructField("updated_at", T.TimestampNTZType()),
-        T.StructField("ingested_at", T.TimestampNTZType()),
-    ]
-)
-_STATE = T.StructType(
-    [
-        T.StructField("statuses", T.ArrayType(T.StringType())),
-        T.StructField("updated", T.ArrayType(T.LongType())),
-        T.StructField("ingested", T.ArrayType(T.LongType())),
-        T.StructField("flagged", T.ArrayType(T.BooleanType())),
-    ]
-)
-
-
-def _micros(series: pd.Series) -> list[int]:
-    return [int(v) for v in series.astype("datetime64[us]").astype("int64")]
-
-
-def _flag_stale(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: keep its distinct snapshots, emit each newly stale one once.
-
-    A snapshot is stale when another snapshot of the order has a strictly
-    smaller ingested_at and a strictly greater updated_at.  All snapshots seen
-    so far are kept (an order has a handful), so the flags are exact whatever
-    the batching or arrival order.
-    """
-    if state.exists:
-        statuses, updated, ingested, flagged = state.get
-        seen = {(u, i, s): f for s, u, i, f in zip(statuses, updated, ingested, flagged)}
-    else:
-        seen = {}
-    for pdf in batches:
-        for s, u, i in zip(pdf["order_status"], _micros(pdf["updated_at"]), _micros(pdf["ingested_at"])):
-            seen.setdefault((u, i, s), False)
-    out = []
-    snapshots = list(seen)
-    for snap in snapshots:
-        u, i, s = snap
-        if seen[snap]:
-            continue
-        if any(i2 < i and u2 > u for (u2, i2, _s2) in snapshots):
-            seen[snap] = True
-            out.append((key[0], s, u, i))
-    keys = list(seen)
-    state.update(([k[2] for k in keys], [k[0] for k in keys], [k[1] for k in keys], [seen[k] for k in keys]))
-    if out:
-        frame = pd.DataFrame(out, columns=["order_id", "order_status", "updated_at", "ingested_at"])
-        frame["updated_at"] = pd.to_datetime(frame["updated_at"], unit="us")
-        frame["ingested_at"] = pd.to_datetime(frame["ingested_at"], unit="us")
-        yield frame
+def flag_stale(snapshots: DataFrame) -> DataFrame:
+    """Distinct snapshots with ``stale``: an earlier ingested one of the order was newer."""
+    arrival = Window.partitionBy("order_id").orderBy("ingested_at")
+    earlier = Window.partitionBy("order_id").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
+    newer = F.max("updated_at").over(earlier) > F.col("updated_at")
+    return (
+        snapshots.distinct()
+        .withColumn("_arrival", F.dense_rank().over(arrival))
+        .withColumn("stale", F.coalesce(newer, F.lit(False)))
+        .drop("_arrival")
+    )
 
 
 def late_updates_stream(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, table_path: str, checkpoint: str, n_buckets: int = 64, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each stale snapshot once to a table, one folder per micro-batch.
+    """Keep every distinct snapshot in a bucketed table, stale ones flagged.
 
-    The per-order state lives in the streaming state store; a replayed batch
-    re-emits the same rows into the same batch folder, which is overwritten.
+    A batch flags the snapshots of the buckets it touches anew, so the flags
+    are exact whatever the batching or order of arrival, and a replayed batch
+    changes nothing.
     """
-    ship_package(stream.sparkSession)
     snapshots = stream.select("order_id", "order_status", "updated_at", "ingested_at")
-    stale = snapshots.groupBy("order_id").applyInPandasWithState(
-        _flag_stale, _SNAPSHOT, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch.withColumn("batch_id", F.lit(batch_id)), table_path, partition_by=["batch_id"])
+    def flagged(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        return flag_stale(incoming if stored is None else stored.drop("stale").unionByName(incoming))
+
+    def sink(batch: DataFrame, _batch_id: int) -> None:
+        update_buckets(batch.sparkSession, table_path, batch, ["order_id"], flagged, n_buckets)
 
-    writer = stale.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = snapshots.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return _run(writer.start(), available_now)
 
 
 def stale_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    table = read_table_or_none(spark, table_path)
+    version = current_version(spark, table_path)
+    table = read_buckets(spark, table_path, version) if version else None
     if table is None:
         return spark.createDataFrame([], "order_status string, n_stale bigint")
-    rows = table.select("order_id", "order_status", "updated_at", "ingested_at").distinct()
-    return rows.groupBy("order_status").agg(F.count(F.lit(1)).alias("n_stale"))
+    return table.where("stale").groupBy("order_status").agg(F.count(F.lit(1)).alias("n_stale"))
 
 
 def current_orders_table(spark: SparkSession, table_path: str) -> DataFrame:

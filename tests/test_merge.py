@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from lakezones.operators import merge
 from lakezones.operators.merge import arrival_batches, merge_latest, read_merged
 from lakezones.plans import orders
 from lakezones.session import fresh_dir, read_table
@@ -42,18 +44,58 @@ def test_older_snapshot_never_overwrites(spark):
     assert [(r.order_id, r.order_status) for r in rows] == [("o1", "delivered")]
 
 
-def test_merge_rewrites_only_touched_buckets(spark, sf001):
+def test_merge_reads_and_rewrites_only_touched_buckets(spark, sf001):
     po = read_table(spark, sf001, "purchase_orders")
     path = f"{fresh_dir(spark, 'merge')}/orders"
     merge_latest(spark, path, po, ["order_id"], "updated_at", 16)
-    first_id = po.agg(F.min("order_id")).first()[0]
-    one = po.where(F.col("order_id") == first_id)
-    table = spark.read.parquet(path)
-    bucket = table.join(one.select("order_id"), "order_id").select("_bucket").first()[0]
-    def files_outside(df):
-        return {r[0] for r in df.where(F.col("_bucket") != bucket).select(F.input_file_name()).distinct().collect()}
-
-    files_before = files_outside(table)
-    merge_latest(spark, path, one, ["order_id"], "updated_at", 16)
-    files_after = files_outside(spark.read.parquet(path))
-    assert files_before == files_after
+    before = merge.current_version(spark, path)
+    one = po.where(F.col("order_id") == po.agg(F.min("order_id")).first()[0])
+    (bucket,) = merge_latest(spark, path, one, ["order_id"], "updated_at", 16)
+    after = merge.current_version(spark, path)
+    assert {b for b in after.folders if after.folders[b] != before.folders[b]} == {bucket}
+    read = merge.read_buckets(spark, path, after, [bucket]).inputFiles()
+    assert read and all(f"/bucket={bucket}/" in f for f in read)
+
+
+@pytest.mark.parametrize("stop_at", ["before the rows are written", "before the version is published", "after it"])
+def test_a_stopped_merge_loses_and_doubles_nothing(spark, sf001, monkeypatch, stop_at):
+    po = read_table(spark, sf001, "purchase_orders")
+    path = f"{fresh_dir(spark, 'merge')}/orders"
+    first, second = arrival_batches(po, "ingested_at", 2)
+    merge_latest(spark, path, first, ["order_id"], "updated_at", 8)
+    stored = sorted(read_merged(spark, path).collect())
+
+    def stopped(spark, table_path, rows, buckets, n_buckets, before, write=merge.replace_buckets):
+        if stop_at == "before the version is published":
+            rows.withColumn("bucket", F.col("_bucket")).write.partitionBy("bucket").parquet(f"{table_path}/data/stopped")
+        elif stop_at == "after it":
+            write(spark, table_path, rows, buckets, n_buckets, before)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "replace_buckets", stopped)
+        with pytest.raises(RuntimeError):
+            merge_latest(spark, path, second, ["order_id"], "updated_at", 8)
+    if stop_at != "after it":
+        assert sorted(read_merged(spark, path).collect()) == stored
+    merge_latest(spark, path, second, ["order_id"], "updated_at", 8)
+    assert_same_bag(read_merged(spark, path).select(*po.columns), sf001, orders.ORDERS_CURRENT_SNAPSHOT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rebucketed_table_and_history(spark, request, which):
+    root = request.getfixturevalue(which)
+    columns = read_table(spark, root, "purchase_orders").columns
+    path = f"{fresh_dir(spark, 'merge')}/orders"
+    assert_same_bag(orders.orders_table_rebucket(spark, root, path).select(*columns), root, orders.ORDERS_CURRENT_SNAPSHOT_SQL)
+    assert merge.current_version(spark, path).n_buckets == 32
+    assert_same_bag(orders.orders_version_history(spark, root, n_batches=4), root, orders.ORDERS_VERSION_HISTORY_SQL)
+
+
+def test_a_table_that_cannot_be_read_is_an_error(spark, tmp_path):
+    assert merge.current_version(spark, str(tmp_path / "none")) is None
+    spark.range(1).selectExpr("'broken' v").coalesce(1).write.text(str(tmp_path / "t/versions/000000000000-x"))
+    (file,) = (tmp_path / "t/versions/000000000000-x").glob("part-*")
+    file.rename(file.with_suffix(".json"))
+    with pytest.raises(Exception):
+        merge_latest(spark, str(tmp_path / "t"), spark.sql("SELECT 1 AS k, 1 AS v"), ["k"], "v")
