@@ -6,6 +6,9 @@ files: dropping one leaves the data in place.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,16 @@ from lakezones.config import DIALECT, CsvDialect
 from lakezones.session import shared_root
 
 
+def safe_name(value: str) -> str:
+    """``value`` as part of a table or file name.
+
+    Letters, digits and underscores stay; if anything else is replaced, a short
+    hash keeps different values apart.
+    """
+    name = re.sub(r"[^0-9A-Za-z_]", "_", value)
+    return name if name == value and name else f"{name}_{hashlib.sha256(value.encode()).hexdigest()[:8]}"
+
+
 def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -93,7 +106,7 @@ def register_external(
             return name
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     kwargs = dict(options or {})
-    spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt, schema=schema, **kwargs)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **kwargs)
     spark.catalog.refreshTable(name)
     return name
 

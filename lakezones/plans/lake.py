@@ -4,7 +4,8 @@ a one-state subset, and its curated CSV extract.
 A full reload is repeatable: every write replaces its target, every table is
 re-pointed at the current files and refreshed.  Each finished step records a
 small completion manifest (a JSON dataset under the zone's ``_lake_state``
-folder) holding a fingerprint of its input; a resumed run skips exactly the
+folder) holding a fingerprint of its input, which is taken back before the step
+writes again; a resumed run skips exactly the
 steps whose manifest matches the current input and redoes the rest, so a run
 stopped after any step ends in the same state as one uninterrupted run.
 """
@@ -29,6 +30,7 @@ from lakezones.sources.sinks import write_csv, write_parquet
 
 PROCESSING_SUFFIX = "_pqt"
 CURATED_SUFFIX = "_csv"
+UNFINISHED = "unfinished"  # what a manifest says while its step writes
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Lake:
 
     @property
     def subset_name(self) -> str:
-        return f"{self.subset_dataset}_{self.subset_value.lower()}"
+        return f"{self.subset_dataset}_{catalog.safe_name(self.subset_value.lower())}"
 
     @property
     def subset_path(self) -> str:
@@ -161,6 +163,7 @@ def convert_dataset(
     fingerprint = fingerprint or landing_fingerprints(spark, lake)[dataset]
     step = f"convert-{dataset}"
     if not _step_done(spark, lake, step, fingerprint, resume, lake.processing(dataset)):
+        _write_manifest(spark, lake, step, UNFINISHED)
         df = read_landing(spark, lake, dataset, schema)
         write_parquet(df, lake.processing(dataset), sources=[lake.landing(dataset)])
         _refresh_tables_over(spark, lake.database, f"{dataset}{PROCESSING_SUFFIX}")
@@ -259,6 +262,7 @@ def store_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool =
     fingerprint = f"{upstream}|{lake.subset_column}={lake.subset_value}"
     step = "subset"
     if not _step_done(spark, lake, step, fingerprint, resume, lake.subset_path):
+        _write_manifest(spark, lake, step, UNFINISHED)
         source_path = lake.processing(lake.subset_dataset)
         source = spark.read.parquet(source_path)
         subset = source.where(F.col(lake.subset_column) == F.lit(lake.subset_value))
@@ -275,6 +279,7 @@ def publish_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool
     step = "publish"
     subset = spark.read.parquet(lake.subset_path)
     if not _step_done(spark, lake, step, upstream, resume, lake.curated_path, "text"):
+        _write_manifest(spark, lake, step, UNFINISHED)
         write_csv(subset, lake.curated_path, sources=[lake.subset_path])
         _write_manifest(spark, lake, step, upstream)
     catalog.register_csv_table(spark, lake.database, table, lake.curated_path, schema=subset.schema)

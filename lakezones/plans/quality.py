@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakezones import catalog
 from lakezones.config import DATASETS
 from lakezones.functions.text import clean_state, with_city_key
 from lakezones.session import fresh_dir, read_table, table_path
@@ -119,15 +120,15 @@ def validation_reason(df: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed rule, or NULL for a valid row."""
     cid, zip_, state = F.col("customer_id"), F.col("customer_zip_code_prefix"), F.col("customer_state")
     reason = (
-        F.when(cid.isNull() | ~cid.rlike(r"^[0-9a-f]{32}$"), "bad_id")
-        .when(zip_.isNull() | ~zip_.rlike(r"^[0-9]{5}$"), "bad_zip")
+        F.when(cid.isNull() | ~cid.rlike(r"^[0-9a-f]{32}\z"), "bad_id")
+        .when(zip_.isNull() | ~zip_.rlike(r"^[0-9]{5}\z"), "bad_zip")
         .when(state.isNull() | ~state.isin(*BRAZILIAN_STATES), "bad_state")
     )
     return df.withColumn("reason", reason)
 
 
 def customers_validation_quarantine(
-    spark: SparkSession, source_root: str, zone_root: str | None = None
+    spark: SparkSession, source_root: str, zone_root: str | None = None, database: str = "lake"
 ) -> DataFrame:
     """Write valid customers to processing and failures to a quarantine table.
 
@@ -141,8 +142,10 @@ def customers_validation_quarantine(
     quarantine_path = f"{zone}/processing/quarantine/customers.parquet"
     write_parquet(tagged.where(F.col("reason").isNull()).drop("reason"), valid_path, sources=[src])
     write_parquet(tagged.where(F.col("reason").isNotNull()), quarantine_path, sources=[src])
+    catalog.ensure_database(spark, database)
+    table = catalog.register_parquet_table(spark, database, "customers_quarantine", quarantine_path)
     valid = spark.read.parquet(valid_path).select("customer_id", F.lit(None).cast("string").alias("reason"))
-    failed = spark.read.parquet(quarantine_path).select("customer_id", "reason")
+    failed = spark.table(table).select("customer_id", "reason")
     return valid.unionByName(failed)
 
 
