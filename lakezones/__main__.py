@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         run = lake.lake_full_reload if args.command == "load" else lake.lake_resume
         run(spark, lk).show(100, truncate=False)
     else:
-        write_parquet(reports()[args.name](spark, args.source), args.output)
+        write_parquet(reports()[args.name](spark, args.source), args.output, sources=[args.source])
 
 
 if __name__ == "__main__":

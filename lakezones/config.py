@@ -98,13 +98,15 @@ class CsvDialect:
     """CSV options that keep every value intact through a write and a read.
 
     Quotes are doubled inside quoted fields, blanks are kept, NULL and the
-    empty string stay apart, and timestamps keep microseconds.
+    empty string stay apart, and timestamps keep microseconds.  A file can be
+    read by several tasks unless ``multi_line`` is on, which values with line
+    breaks need.
     """
 
     sep: str = ","
     quote: str = '"'
     escape: str = '"'
-    multi_line: bool = True
+    multi_line: bool = False
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS"
     extra: dict = field(default_factory=dict)
 

@@ -3,6 +3,8 @@ inferred schemas, and tables dropped while their files stay."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +18,24 @@ from lakezones.sources.csv import read_csv, read_csv_checked, read_csv_quarantin
 from lakezones.sources.sinks import write_csv, write_parquet
 
 
-def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str, writes: int = 2) -> DataFrame:
+def csv_roundtrip(
+    spark: SparkSession, df: DataFrame, path: str, writes: int = 2, sources: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` as CSV with a header ``writes`` times (overwrite), read it back.
 
+    Values may hold line breaks, so each file is read by one task.
+
     The read uses the written schema, so types are not guessed from text.
     """
     for _ in range(writes):
-        write_csv(df, path)
-    return read_csv(spark, path, df.schema)
+        write_csv(df, path, sources=sources)
+    return read_csv(spark, path, df.schema, multi_line=True)
 
 
 def reviews_csv_roundtrip(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     reviews = read_table(spark, source_root, "order_reviews")
     path = target or f"{fresh_dir(spark, 'roundtrip')}/order_reviews.csv"
-    return csv_roundtrip(spark, reviews, path)
+    return csv_roundtrip(spark, reviews, path, sources=[table_path(source_root, "order_reviews")])
 
 
 def read_curated_directory(spark: SparkSession, path: str, dataset: str) -> DataFrame:
@@ -71,11 +77,11 @@ def write_orders_by_month(current: DataFrame, path: str) -> None:
     """Write current orders partitioned by purchase month.
 
     Dynamic partition overwrite replaces only the months present in
-    ``current``; the rows are clustered by month first so each task writes few
-    partitions and each partition gets few files.
+    ``current``.  Rows are gathered by month, so a month gets few files, and
+    adaptive execution splits months that are larger than a task should hold.
     """
     with_month = current.withColumn("purchase_month", month_of("order_purchase_timestamp"))
-    write_parquet(with_month.repartition("purchase_month"), path, partition_by=["purchase_month"])
+    write_parquet(with_month.hint("rebalance", "purchase_month"), path, partition_by=["purchase_month"])
 
 
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
@@ -94,11 +100,11 @@ def load_with_quarantine(spark: SparkSession, landing_path: str, dataset: str, t
 
     One pass parses every line and writes a Parquet dataset partitioned by
     ``ok``: ``ok=true`` holds the clean rows, ``ok=false`` the quarantined
-    lines with their raw text.  The result is read back from the written data.
+    lines with their raw text; both replace what an earlier load left.  The result is read back from the written data.
     """
     schema = schema_of(dataset)
     parsed = read_csv_quarantined(spark, landing_path, schema, multi_line=dataset in FREE_TEXT_DATASETS)
-    write_parquet(parsed, target, partition_by=["ok"], sources=[landing_path])
+    write_parquet(parsed, target, partition_by=["ok"], sources=[landing_path], dynamic=False)
     return spark.read.schema(parsed.schema).parquet(target).select(*schema.fieldNames(), "ok", "raw_line")
 
 
@@ -169,11 +175,12 @@ def refresh_table(spark: SparkSession, source_root: str, state: str = "RJ", data
     catalog.ensure_database(spark, database)
     path = f"{fresh_dir(spark, 'refresh')}/customers.parquet"
     customers = read_table(spark, source_root, "customers")
-    write_parquet(customers, path)
+    source = [table_path(source_root, "customers")]
+    write_parquet(customers, path, sources=source)
     table = unique_name("customers_refresh")
     name = catalog.register_parquet_table(spark, database, table, path)
     spark.table(name).count()
-    write_parquet(customers.where(F.col("customer_state") == state), path)
+    write_parquet(customers.where(F.col("customer_state") == state), path, sources=source)
     catalog.refresh_table(spark, database, table)
     return spark.table(name)
 

@@ -14,22 +14,13 @@ class OverlappingPathError(ValueError):
     """A sink was aimed at a path its own input is read from."""
 
 
-def _refuse_overlap(df: DataFrame, target: str, sources: Iterable[str]) -> None:
-    # Explicit sources are the real guard; the DataFrame's input files are a
-    # backstop (they are empty for a cached DataFrame).
-    candidates = list(sources)
-    try:
-        candidates.extend(df.inputFiles())
-    except Exception:  # an input without a file listing has nothing to compare
-        pass
-    for src in candidates:
-        if paths_overlap(src, target):
-            raise OverlappingPathError(f"refusing to overwrite {target}: it holds input {src}")
-
-
-def _writer(df: DataFrame, path: str, mode: str, parts: list[str], dynamic: bool, sources: Iterable[str]):
-    if not (parts and dynamic):
-        _refuse_overlap(df, path, sources)
+def _writer(df: DataFrame, path: str, mode: str, parts: list[str], dynamic: bool, sources: Iterable[str] | None):
+    if mode == "overwrite" and not (parts and dynamic):
+        if sources is None:
+            raise ValueError(f"name the paths that the rows for {path} are read from: overwriting clears it first")
+        for source in sources:
+            if paths_overlap(source, path):
+                raise OverlappingPathError(f"refusing to overwrite {path}: it holds input {source}")
     writer = df.write.mode(mode)
     if parts:
         writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -41,7 +32,7 @@ def write_parquet(
     path: str,
     mode: str = "overwrite",
     partition_by: Iterable[str] = (),
-    sources: Iterable[str] = (),
+    sources: Iterable[str] | None = None,
     dynamic: bool = True,
 ) -> None:
     """Write ``df`` as a Parquet dataset, by default replacing what is there.
@@ -49,8 +40,9 @@ def write_parquet(
     With ``partition_by`` and ``dynamic`` the write uses dynamic partition
     overwrite, so only the partitions present in ``df`` are replaced, after
     every task has read its input; such a write may read the partitions it
-    replaces (a merge).  Any other overwrite clears the target first and so
-    refuses to touch its own input.
+    replaces (a merge).  Any other overwrite clears the target first, so it
+    needs ``sources``, the paths its rows are read from (empty if none), and
+    refuses to touch them.
     """
     _writer(df, path, mode, list(partition_by), dynamic, sources).parquet(path)
 
@@ -61,7 +53,7 @@ def write_csv(
     mode: str = "overwrite",
     dialect: CsvDialect = DIALECT,
     partition_by: Iterable[str] = (),
-    sources: Iterable[str] = (),
+    sources: Iterable[str] | None = None,
     dynamic: bool = True,
 ) -> None:
     """Write ``df`` as CSV part files, each with a header line.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakezones import catalog
-from lakezones.config import Zones
+from lakezones.config import Zones, schema_of
 from lakezones.operators import marketplace as M
 from lakezones.plans import files
 from lakezones.plans import lake as L
@@ -46,7 +46,7 @@ def test_timestamps_keep_microseconds(spark):
 def test_csv_sink_rejects_arrays(spark):
     df = spark.sql("SELECT array(1, 2) AS a")
     with pytest.raises(Exception):
-        write_csv(df, f"{fresh_dir(spark, 'arr')}/a.csv")
+        write_csv(df, f"{fresh_dir(spark, 'arr')}/a.csv", sources=())
 
 
 def test_drop_table_keeps_files(spark, sf001):
@@ -76,7 +76,7 @@ def _lake(spark, datasets):
 
 def _stage(spark, root, lake):
     for name in lake.datasets:
-        write_csv(read_table(spark, root, name).coalesce(1), lake.landing(name))
+        write_csv(read_table(spark, root, name).coalesce(1), lake.landing(name), sources=())
 
 
 def test_full_reload_twice_gives_same_rows(spark, odd):
@@ -115,17 +115,75 @@ def test_resume_skips_finished_and_redoes_unfinished(spark, sf001):
     assert report[("processing", "customers_pqt")] == read_table(spark, sf001, "customers").count()
 
 
+def test_resume_redoes_output_left_half_written_by_a_second_run(spark, sf001):
+    lake = _lake(spark, ["customers"])
+    _stage(spark, sf001, lake)
+    whole = sorted(L.lake_full_reload(spark, lake).collect())
+    customers = spark.read.parquet(f"{sf001}/customers.parquet").where("customer_state = 'RJ'").limit(2)
+    steps = {
+        "convert-customers": lambda: customers.write.mode("overwrite").parquet(lake.processing("customers")),
+        "subset": lambda: customers.write.mode("overwrite").parquet(lake.subset_path),
+        "publish": lambda: customers.write.mode("overwrite").csv(lake.curated_path, header=True),
+    }
+    for step, leave_partial_output in steps.items():
+
+        def stop(df, path, **options):
+            leave_partial_output()
+            raise RuntimeError("stopped")
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(L, "write_csv" if step == "publish" else "write_parquet", stop)
+            patch.setattr(L, "_step_done", lambda spark, lake, name, *rest, step=step, **more: name != step)
+            with pytest.raises(RuntimeError):
+                L.lake_full_reload(spark, lake)
+        assert sorted(L.lake_resume(spark, lake).collect()) == whole, step
+
+
+def test_corrected_file_leaves_no_old_quarantined_line(spark):
+    root = fresh_dir(spark, "quarantine")
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
+    for line, ok in (("a,1,b", False), ("a,1,b,SP", True)):  # made-up lines, the first one short of a field
+        spark.createDataFrame([(f"{header}\n{line}",)], "v string").coalesce(1).write.mode("overwrite").text(f"{root}/in")
+        loaded = files.load_with_quarantine(spark, f"{root}/in", "sellers", f"{root}/out").collect()
+        assert [r.ok for r in loaded] == [ok]
+
+
+def test_plain_csv_is_split_between_tasks(spark, sf001):
+    path = f"{fresh_dir(spark, 'split')}/customers"
+    write_csv(read_table(spark, sf001, "customers").coalesce(1), path, sources=())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert read_csv(spark, path, schema_of("customers")).rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_large_month_gets_several_files(spark):
+    rows = spark.range(200000).selectExpr("uuid() order_id", "timestamp_ntz'2022-01-05 00:00:00' order_purchase_timestamp")
+    path = f"{fresh_dir(spark, 'months')}/orders"
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        files.write_orders_by_month(rows.repartition(8), path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+
+
 def test_publish_refuses_overlapping_target(spark, sf001):
     df = read_table(spark, sf001, "customers")
     target = os.path.join(sf001, "customers.parquet", "nested")
     with pytest.raises(OverlappingPathError):
+        write_parquet(df, target, sources=[os.path.join(sf001, "customers.parquet")])
+    with pytest.raises(ValueError):
         write_parquet(df, target)
 
 
 def test_inventory_counts_part_files(spark, sf001):
     root = fresh_dir(spark, "zone")
-    write_csv(read_table(spark, sf001, "customers").repartition(3), f"{root}/customers")
-    write_csv(read_table(spark, sf001, "sellers").coalesce(1), f"{root}/sellers")
+    write_csv(read_table(spark, sf001, "customers").repartition(3), f"{root}/customers", sources=())
+    write_csv(read_table(spark, sf001, "sellers").coalesce(1), f"{root}/sellers", sources=())
     rows = {r.dataset: (r.n_files, r.total_bytes) for r in zone_inventory(spark, root).collect()}
     assert rows["customers"][0] == 3 and rows["sellers"][0] == 1
     local = root.removeprefix("file:")
@@ -142,8 +200,8 @@ def test_register_keeps_or_repoints(spark, sf001):
     catalog.ensure_database(spark, db)
     a = f"{fresh_dir(spark, 'a')}/x.parquet"
     b = f"{fresh_dir(spark, 'b')}/x.parquet"
-    write_parquet(read_table(spark, sf001, "sellers"), a)
-    write_parquet(read_table(spark, sf001, "sellers").limit(2), b)
+    write_parquet(read_table(spark, sf001, "sellers"), a, sources=())
+    write_parquet(read_table(spark, sf001, "sellers").limit(2), b, sources=())
     catalog.register_parquet_table(spark, db, "x", a)
     catalog.register_parquet_table(spark, db, "x", b, repoint=False)
     assert spark.table(f"{db}.x").count() == read_table(spark, sf001, "sellers").count()
@@ -153,7 +211,7 @@ def test_register_keeps_or_repoints(spark, sf001):
 
 def test_checked_read_parses_declared_types(spark, sf001):
     path = f"{fresh_dir(spark, 'typed')}/items"
-    write_csv(read_table(spark, sf001, "order_items"), path)
+    write_csv(read_table(spark, sf001, "order_items"), path, sources=())
     got = read_csv_checked(spark, path, read_table(spark, sf001, "order_items").schema)
     assert got.exceptAll(read_table(spark, sf001, "order_items")).count() == 0
     inferred = read_csv(spark, path)
@@ -165,10 +223,10 @@ def test_refresh_shows_rewritten_files(spark, sf001):
     catalog.ensure_database(spark, db)
     path = f"{fresh_dir(spark, 'refresh')}/c.parquet"
     customers = read_table(spark, sf001, "customers")
-    write_parquet(customers, path)
+    write_parquet(customers, path, sources=())
     catalog.register_parquet_table(spark, db, "c", path)
     assert spark.table(f"{db}.c").count() == customers.count()
-    write_parquet(customers.where(F.col("customer_state") == "RJ"), path)
+    write_parquet(customers.where(F.col("customer_state") == "RJ"), path, sources=())
     catalog.refresh_table(spark, db, "c")
     assert spark.table(f"{db}.c").count() == customers.where(F.col("customer_state") == "RJ").count()
 
@@ -177,7 +235,7 @@ def test_dropped_csv_table_leaves_its_files(spark, sf001):
     db = f"t_{uuid.uuid4().hex[:8]}"
     catalog.ensure_database(spark, db)
     path = f"{fresh_dir(spark, 'drop')}/s.csv"
-    write_csv(read_table(spark, sf001, "sellers"), path)
+    write_csv(read_table(spark, sf001, "sellers"), path, sources=())
     catalog.register_csv_table(spark, db, "s", path, schema=read_table(spark, sf001, "sellers").schema)
     catalog.drop_table(spark, db, "s")
     catalog.drop_table(spark, db, "s")
@@ -245,10 +303,10 @@ def test_single_operators_match_reference_sql(spark, request, which, job, sql):
 def test_static_partitioned_overwrite_drops_missing_partitions(spark, sf001):
     path = f"{fresh_dir(spark, 'parts')}/c.csv"
     customers = read_table(spark, sf001, "customers").where(F.col("customer_state").isin("SP", "RJ"))
-    write_csv(customers, path, partition_by=["customer_state"], dynamic=False)
-    write_csv(customers.where(F.col("customer_state") == "SP"), path, partition_by=["customer_state"], dynamic=False)
+    write_csv(customers, path, partition_by=["customer_state"], dynamic=False, sources=())
+    write_csv(customers.where(F.col("customer_state") == "SP"), path, partition_by=["customer_state"], dynamic=False, sources=())
     states = {r[0] for r in spark.read.options(header=True).csv(path).select("customer_state").distinct().collect()}
     assert states == {"SP"}
-    write_csv(customers.where(F.col("customer_state") == "RJ"), path, partition_by=["customer_state"])
+    write_csv(customers.where(F.col("customer_state") == "RJ"), path, partition_by=["customer_state"], sources=())
     states = {r[0] for r in spark.read.options(header=True).csv(path).select("customer_state").distinct().collect()}
     assert states == {"SP", "RJ"}
