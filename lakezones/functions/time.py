@@ -16,8 +16,11 @@ def month_of(col: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (timestamps keep whole seconds)."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole seconds from ``start`` to ``end`` (timestamps keep whole seconds).
+
+    Zone-less times are taken as they stand, whatever the session's time zone.
+    """
+    return (_c(end) - _c(start)).cast("interval second").cast("bigint")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakezones.functions.money import exact, exact_sum
 from lakezones.operators import marketplace as M
 from lakezones.session import read_table
 
@@ -72,18 +73,19 @@ def reconciliation(order_items: DataFrame, order_payments: DataFrame, tolerance:
     items_total = (
         M.items(order_items, "price", "freight_value")
         .groupBy("order_id")
-        .agg(F.sum(F.coalesce("price", F.lit(0.0)) + F.col("freight_value")).alias("items_total"))
+        .agg(F.sum(F.coalesce(exact("price"), F.lit(0)) + exact("freight_value")).alias("items_total"))
     )
     paid_total = M.payments(order_payments, "payment_value").groupBy("order_id").agg(
-        F.sum("payment_value").alias("paid_total")
+        exact_sum("payment_value").alias("paid_total")
     )
     both = items_total.join(paid_total, "order_id", "full_outer").select(
         "order_id",
-        F.coalesce("items_total", F.lit(0.0)).alias("items_total"),
-        F.coalesce("paid_total", F.lit(0.0)).alias("paid_total"),
+        F.coalesce("items_total", F.lit(0)).alias("items_total"),
+        F.coalesce("paid_total", F.lit(0)).alias("paid_total"),
     )
     diff = F.col("paid_total") - F.col("items_total")
-    return both.withColumn("diff", diff).where(F.abs(diff) > tolerance)
+    found = both.withColumn("diff", diff).where(F.abs(diff) > F.lit(str(tolerance)).cast("decimal(38,6)"))
+    return found.select("order_id", *[F.col(c).cast("double").alias(c) for c in ("items_total", "paid_total", "diff")])
 
 
 def payment_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:

@@ -69,7 +69,7 @@ FROM m GROUP BY review_score
 def comment_share(order_reviews: DataFrame) -> DataFrame:
     rv = M.reviews(order_reviews, "review_score", "review_comment_message")
     msg = F.col("review_comment_message")
-    has = msg.isNotNull() & msg.rlike(r"\S")
+    has = msg.isNotNull() & msg.rlike(r"(?U)\S")
     return rv.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count(F.when(has, 1)).alias("n_with_message"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakezones.functions.money import exact_sum
 from lakezones.functions.time import month_of
 from lakezones.operators import marketplace as M
+from lakezones.operators.ranks import numbered
 from lakezones.session import read_table
 
 _CURRENT = """cur AS (
@@ -137,13 +139,13 @@ def top_sellers(order_items: DataFrame, sellers: DataFrame, k: int = 10) -> Data
     per_seller = (
         M.items(order_items, "seller_id", "price")
         .groupBy("seller_id")
-        .agg(F.sum("price").alias("revenue"), F.countDistinct("order_id").alias("n_orders"))
+        .agg(exact_sum("price").alias("revenue"), F.countDistinct("order_id").alias("n_orders"))
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()]
     top = per_seller.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
-        "rank", "seller_id", "seller_state", "revenue", "n_orders"
+        "rank", "seller_id", "seller_state", F.col("revenue").cast("double").alias("revenue"), "n_orders"
     )
 
 
@@ -210,11 +212,20 @@ def seller_state_rank(order_items: DataFrame, sellers: DataFrame) -> DataFrame:
     revenue = (
         M.items(order_items, "seller_id", "price")
         .groupBy("seller_id")
-        .agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
+        .agg(F.coalesce(exact_sum("price"), F.lit(0)).alias("revenue"))
+    )
+    # Ranks are places among a state's distinct revenues, found over ranges of
+    # them, so the sellers of a large state aren't sorted by one task.
+    in_state = revenue.join(sellers.select("seller_id", "seller_state"), "seller_id").withColumn(
+        "state_key", F.coalesce(F.concat(F.lit("="), "seller_state"), F.lit(""))
+    )
+    places = numbered(in_state.select("state_key", "revenue").distinct(), "state_key", [F.col("revenue").desc()], "place")
+    return in_state.join(places, ["state_key", "revenue"]).select(
+        "seller_id",
+        "seller_state",
+        F.col("revenue").cast("double").alias("revenue"),
+        (F.col("place") + 1).cast("int").alias("state_rank"),
     )
-    ranked = revenue.join(sellers.select("seller_id", "seller_state"), "seller_id")
-    w = Window.partitionBy("seller_state").orderBy(F.col("revenue").desc())
-    return ranked.select("seller_id", "seller_state", "revenue", F.dense_rank().over(w).cast("int").alias("state_rank"))
 
 
 def seller_rank_within_state(spark: SparkSession, source_root: str) -> DataFrame:

@@ -57,6 +57,17 @@ def read_table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_root, name))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared root and read it back.
+
+    It cuts the lineage: what follows reads a file that every executor can
+    reach, and repeats none of the work before it when an executor is lost.
+    """
+    path = f"{fresh_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for databases and views of one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -50,5 +50,8 @@ def test_item_reports_read_only_needed_columns(spark, sf001):
 
 def test_flows_aggregate_items_before_joining_sellers(spark, sf001):
     plan = _plan(sales.seller_customer_state_flows(spark, sf001))
-    sellers_join = plan.find("seller_state")
-    assert plan.count("HashAggregate") >= 4 and sellers_join >= 0
+    # Plans print from the last step to the first: the join of sellers stands
+    # above the sums per seller and buyer state, which stand above the items.
+    sellers_join = plan.index("Join [seller_id")
+    sums = plan.index("HashAggregate(keys=[seller_id", sellers_join)
+    assert sellers_join < sums < plan.index("price", sums)
