@@ -3,13 +3,14 @@ hitters and a stratified sample."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.functions.text import clean_state
 from lakezones.operators import marketplace as M
 from lakezones.operators.sampling import bernoulli_by_key
-from lakezones.operators.sketches import heavy_hitters
 from lakezones.session import read_table
 
 
@@ -43,6 +44,22 @@ def approx_heavy_hitter_sellers(spark: SparkSession, source_root: str, share: fl
     return heavy_hitters(read_table(spark, source_root, "order_items"), "seller_id", share)
 
 
+def heavy_hitters(df: DataFrame, column: str, share: float, tracked: int = 20000) -> DataFrame:
+    """(column, est_rows): values that hold about ``share`` of all rows or more.
+
+    One aggregation with a frequent-items sketch of ``tracked`` counters, whose
+    counts are off by a few rows in ``tracked`` at most.  No more than 1 / share
+    values can hold that share, and the sketch reports twice as many.
+    """
+    top = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(2 / share)), F.lit(tracked))
+    counted = df.agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return (
+        counted.select("n", F.explode("top").alias("top"))
+        .where((F.col("top.count") >= F.lit(share) * F.col("n")) & F.col("top.item").isNotNull())
+        .select(F.col("top.item").alias(column), F.col("top.count").alias("est_rows"))
+    )
+
+
 def stratified_order_sample(
     spark: SparkSession, source_root: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:

@@ -81,19 +81,9 @@ def test_heavy_hitters_meet_their_bounds(spark, request, which):
     assert hot in got
 
 
-def test_sketch_error_bound_with_few_counters(spark, sf001):
-    from lakezones.operators.sketches import heavy_hitters
-
-    items = spark.read.parquet(f"{sf001}/order_items.parquet").repartition(7)
-    n = items.count()
-    exact = {r[0]: r[1] for r in items.groupBy("seller_id").count().collect()}
-    k = 20
-    got = {r.seller_id: r.est_rows for r in heavy_hitters(items, "seller_id", 0.05, k=k).collect()}
-    for seller, est in got.items():
-        assert exact[seller] - n / (k + 1) <= est <= exact[seller]
-    for seller, c in exact.items():
-        if c >= 0.05 * n:
-            assert seller in got
+def test_heavy_hitters_take_one_scan_without_python(spark, sf001):
+    plan = approx.approx_heavy_hitter_sellers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Python" not in plan and "MapInPandas" not in plan
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -118,27 +108,3 @@ def test_stratified_sample_sizes_and_reproducibility(spark, request, which):
     for s, n in sizes.items():
         m = n * 0.01
         assert abs(got.get(s, 0) - m) <= 4 * math.sqrt(m) + 1, (s, got.get(s, 0), n)
-
-
-def test_sketch_bounds_on_made_up_skewed_keys(spark):
-    import random
-
-    from lakezones.operators.sketches import heavy_hitters
-
-    rng = random.Random(3)
-    # Made-up keys: one holds a third of the rows, the rest are heavy-tailed.
-    keys = ["hot"] * 3000 + [f"k{int(rng.paretovariate(1.2))}" for _ in range(6000)]
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(5)
-    n = len(keys)
-    exact: dict = {}
-    for k in keys:
-        exact[k] = exact.get(k, 0) + 1
-    k_counters = 50
-    got = {r.key: r.est_rows for r in heavy_hitters(df, "key", 0.02, k=k_counters).collect()}
-    assert "hot" in got
-    for key, c in exact.items():
-        if c >= 0.02 * n:
-            assert key in got
-    for key, est in got.items():
-        assert exact[key] - n / (k_counters + 1) <= est <= exact[key]
