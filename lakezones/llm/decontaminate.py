@@ -15,9 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakezones.llm.storage import stored
 from lakezones.llm.words import buffers, byte_class, mixed, spans, word_hashes
-from lakezones.session import read_table, ship_package
+from lakezones.session import read_table, ship_package, stored
 
 MASKS = ("11101101", "11011011", "10110111")
 SPAN = len(MASKS[0])

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakezones.llm.storage import stored
 from lakezones.operators.graph import connected_components
-from lakezones.session import read_table, ship_package
+from lakezones.session import read_table, ship_package, stored
 
 SEED = 42
 BLOCK = 1 << 16

@@ -17,9 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakezones.llm.storage import stored
 from lakezones.operators.graph import connected_components
-from lakezones.session import read_table, ship_package
+from lakezones.session import read_table, ship_package, stored
 
 TABLES = 4
 PROBES = 4

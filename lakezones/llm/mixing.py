@@ -7,9 +7,8 @@ import random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakezones.llm.ranks import numbered
-from lakezones.llm.storage import stored
-from lakezones.session import read_table
+from lakezones.operators.ranks import numbered
+from lakezones.session import read_table, stored
 
 WEIGHTS = (5, 2, 1)
 

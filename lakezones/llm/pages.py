@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakezones.llm.storage import stored
-from lakezones.session import read_table, ship_package
+from lakezones.session import read_table, ship_package, stored
 
 PATHS = 8
 # Elements whose text is never part of an article.
