@@ -181,14 +181,20 @@ def held_out() -> Column:
 def fit_documents(docs: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CHARS) -> LanguageModel:
     """Fit on documents with a known language that aren't held out.
 
-    The sample is bounded: up to ``rows`` documents of each language, picked by a
-    hash of their text, and ``chars`` characters of each.  A language without
-    such a document isn't learned; without any, nothing is.
+    The sample is bounded: up to ``rows`` documents of each language, those with
+    the smallest hash of their doc_id, and ``chars`` characters of each.  A
+    language without such a document isn't learned; without any, nothing is.
     """
     known = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    # Only the share of a language's documents that is likely to hold the
+    # smallest hashes, and a margin, goes through the shuffle.
+    place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
+    shares = known.groupBy("lang").agg((F.lit(2.0 * rows + 100) / F.count(F.lit(1))).alias("share"))
+    picked = Window.partitionBy("lang").orderBy("at", "text")
     sample = (
-        known.select("lang", F.substring("text", 1, chars).alias("text"))
+        known.select("lang", place.alias("at"), F.substring("text", 1, chars).alias("text"))
+        .join(shares, "lang")
+        .where(F.col("at") <= F.col("share"))
         .withColumn("place", F.row_number().over(picked))
         .where(F.col("place") <= rows)
         .select("lang", "text")
