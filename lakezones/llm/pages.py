@@ -13,9 +13,11 @@ from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lakezones.session import read_table, ship_package, stored
 
@@ -139,31 +141,35 @@ class PageBlocks(HTMLParser):
         best = max(score, key=lambda c: (score[c], -c), default=None)
         return None if best is None else self.paths[best]
 
-    def text(self, paths: list[str]) -> str:
-        """The text in the containers of the first of ``paths`` that has any, else of the page's best."""
-        for path in [*paths, self.best_path()]:
-            if found := [t for inside, t, _ in self.blocks if any(self.paths[c] == path for c in inside)]:
-                return " ".join(found)
-        return " ".join(t for _, t, _ in self.blocks)
+    def sections(self) -> list[dict]:
+        """The text in page order, with the path of the innermost container it stands in."""
+        found: list[dict] = []
+        for inside, text, _ in self.blocks:
+            path = self.paths[inside[-1]] if inside else ""
+            if found and found[-1]["path"] == path:
+                found[-1]["texts"].append(text)
+            else:
+                found.append({"path": path, "texts": [text]})
+        return [{"path": s["path"], "text": " ".join(s["texts"])} for s in found]
 
 
-def _votes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield frame[["host"]].assign(path=[PageBlocks(h).best_path() for h in frame["html"]])
+def _parsed(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            page = PageBlocks(row.pop("html"))
+            rows.append(row | {"best": page.best_path(), "sections": page.sections()})
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
+def host_paths(parsed: DataFrame) -> DataFrame:
     """(host, paths): the container paths that most of a host's pages vote for, best first.
 
     The PATHS best stay, for hosts with several layouts; a page that has none
     of them uses its own best container.
     """
-    votes = (
-        pages.mapInPandas(_votes, "host string, path string")
-        .where("path IS NOT NULL")
-        .groupBy("host", "path")
-        .agg(F.count(F.lit(1)).alias("votes"))
-    )
+    votes = parsed.where("best IS NOT NULL").groupBy("host", F.col("best").alias("path"))
+    votes = votes.agg(F.count(F.lit(1)).alias("votes"))
     best = Window.partitionBy("host").orderBy(F.col("votes").desc(), "path")
     return (
         votes.withColumn("place", F.row_number().over(best))
@@ -185,14 +191,25 @@ def page_text(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     named = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    paths = stored(host_paths(named.select("host", "html")), "host-paths")
-
-    @F.pandas_udf("string")
-    def extract(html: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([PageBlocks(h).text([] if p is None else list(p)) for h, p in zip(html, paths)], dtype=object)
-
-    found = named.join(paths, "host", "left").select("page_id", "url", extract("html", "paths").alias("text"))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    kind = pages.schema["page_id"].dataType.simpleString()
+    columns = f"page_id {kind}, url string, host string, best string, sections array<struct<path:string,text:string>>"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    # Pages are parsed once; what follows picks among their sections.
+    parsed = stored(named.mapInArrow(lambda batches: _parsed(batches, schema), columns), "pages")
+
+    def within(section: Column, path: Column) -> Column:
+        return F.concat(section["path"], F.lit(">")).startswith(F.concat(path, F.lit(">")))
+
+    present = F.filter("paths", lambda path: F.exists("sections", lambda s: within(s, path)))
+    chosen = F.coalesce(F.try_element_at(present, F.lit(1)), "best")
+    # Text outside any container has no path to choose and is taken whole.
+    picked = F.filter("sections", lambda s: F.col("chosen").isNull() | within(s, F.col("chosen")))
+    return (
+        parsed.join(host_paths(parsed), "host", "left")
+        .withColumn("chosen", chosen)
+        .select("page_id", "url", F.array_join(F.transform(picked, lambda s: s["text"]), " ").alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
+    )
 
 
 def page_main_text(spark: SparkSession, source_root: str) -> DataFrame:

@@ -47,7 +47,7 @@ def test_pages_of_a_host_decide_for_one_with_little_text(spark):
 
 def test_long_page_is_read_whole():
     html = "<article>" + "<p>word</p>" * 50000 + "</article>"
-    assert PageBlocks(html).text([]) == " ".join(["word"] * 50000)
+    assert PageBlocks(html).sections() == [{"path": "article", "text": " ".join(["word"] * 50000)}]
 
 
 def test_empty_table(spark):
