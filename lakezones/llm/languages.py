@@ -187,13 +187,15 @@ def fit_documents(docs: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CH
     """
     known = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     # Only the share of a language's documents that is likely to hold the
-    # smallest hashes, and a margin, goes through the shuffle.
+    # smallest hashes, and a margin, goes through the shuffle.  The shares are
+    # one row per language, as many as the model has columns, so they are
+    # broadcast: a join by language would shuffle every document first.
     place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
     shares = known.groupBy("lang").agg((F.lit(2.0 * rows + 100) / F.count(F.lit(1))).alias("share"))
     picked = Window.partitionBy("lang").orderBy("at", "text")
     sample = (
         known.select("lang", place.alias("at"), F.substring("text", 1, chars).alias("text"))
-        .join(shares, "lang")
+        .join(F.broadcast(shares), "lang")
         .where(F.col("at") <= F.col("share"))
         .withColumn("place", F.row_number().over(picked))
         .where(F.col("place") <= rows)
