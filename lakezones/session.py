@@ -64,7 +64,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     reach, and repeats none of the work before it when an executor is lost.
     """
     path = f"{fresh_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
