@@ -204,8 +204,11 @@ def page_text(pages: DataFrame) -> DataFrame:
     chosen = F.coalesce(F.try_element_at(present, F.lit(1)), "best")
     # Text outside any container has no path to choose and is taken whole.
     picked = F.filter("sections", lambda s: F.col("chosen").isNull() | within(s, F.col("chosen")))
+    # Stored, the paths have a known size: Spark broadcasts them while they are
+    # small, so the texts stay in place, and shuffles both sides beyond that.
+    paths = stored(host_paths(parsed), "host-paths")
     return (
-        parsed.join(host_paths(parsed), "host", "left")
+        parsed.join(paths, "host", "left")
         .withColumn("chosen", chosen)
         .select("page_id", "url", F.array_join(F.transform(picked, lambda s: s["text"]), " ").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
