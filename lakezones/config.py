@@ -56,11 +56,12 @@ SCHEMAS: dict[str, str] = {
         "geolocation_city string, geolocation_state string"
     ),
     "category_translation": "product_category_name string, product_category_name_english string",
+    "review_followups": "review_id string, order_id string, followup_message string, followup_at timestamp_ntz",
 }
 
 # Datasets whose values hold free text with quotes and line breaks; their CSV
 # records may span lines, so they are read with multiLine (one task per file).
-FREE_TEXT_DATASETS: frozenset[str] = frozenset({"order_reviews"})
+FREE_TEXT_DATASETS: frozenset[str] = frozenset({"order_reviews", "review_followups"})
 
 # Reading marker for NULL.  Writers emit NULL as an unquoted empty field and the
 # empty string as "" ; the reader maps only the unquoted empty field to NULL by

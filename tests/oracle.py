@@ -17,6 +17,7 @@ TABLES = (
     "products",
     "geolocation",
     "category_translation",
+    "review_followups",
 )
 
 
