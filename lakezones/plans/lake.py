@@ -110,7 +110,7 @@ def landing_fingerprints(spark: SparkSession, lake: Lake) -> dict[str, str]:
 # Completion manifests ------------------------------------------------------
 
 
-def _read_manifest(spark: SparkSession, lake: Lake, step: str) -> str | None:
+def read_manifest(spark: SparkSession, lake: Lake, step: str) -> str | None:
     try:
         row = spark.read.schema("fingerprint string").json(lake.state_path(step)).first()
     except AnalysisException:
@@ -118,7 +118,7 @@ def _read_manifest(spark: SparkSession, lake: Lake, step: str) -> str | None:
     return row["fingerprint"] if row else None
 
 
-def _write_manifest(spark: SparkSession, lake: Lake, step: str, fingerprint: str) -> None:
+def write_manifest(spark: SparkSession, lake: Lake, step: str, fingerprint: str) -> None:
     spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").json(
         lake.state_path(step)
     )
@@ -139,7 +139,7 @@ def _step_done(
     """A resumed run skips a step whose manifest matches and whose output is there."""
     return (
         resume
-        and _read_manifest(spark, lake, step) == fingerprint
+        and read_manifest(spark, lake, step) == fingerprint
         and _output_present(spark, output, fmt)
     )
 
@@ -163,11 +163,11 @@ def convert_dataset(
     fingerprint = fingerprint or landing_fingerprints(spark, lake)[dataset]
     step = f"convert-{dataset}"
     if not _step_done(spark, lake, step, fingerprint, resume, lake.processing(dataset)):
-        _write_manifest(spark, lake, step, UNFINISHED)
+        write_manifest(spark, lake, step, UNFINISHED)
         df = read_landing(spark, lake, dataset, schema)
         write_parquet(df, lake.processing(dataset), sources=[lake.landing(dataset)])
         _refresh_tables_over(spark, lake.database, f"{dataset}{PROCESSING_SUFFIX}")
-        _write_manifest(spark, lake, step, fingerprint)
+        write_manifest(spark, lake, step, fingerprint)
     return fingerprint
 
 
@@ -262,12 +262,12 @@ def store_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool =
     fingerprint = f"{upstream}|{lake.subset_column}={lake.subset_value}"
     step = "subset"
     if not _step_done(spark, lake, step, fingerprint, resume, lake.subset_path):
-        _write_manifest(spark, lake, step, UNFINISHED)
+        write_manifest(spark, lake, step, UNFINISHED)
         source_path = lake.processing(lake.subset_dataset)
         source = spark.read.parquet(source_path)
         subset = source.where(F.col(lake.subset_column) == F.lit(lake.subset_value))
         write_parquet(subset, lake.subset_path, sources=[source_path])
-        _write_manifest(spark, lake, step, fingerprint)
+        write_manifest(spark, lake, step, fingerprint)
     catalog.register_parquet_table(spark, lake.database, table, lake.subset_path)
     catalog.refresh_table(spark, lake.database, table)
     return table
@@ -279,9 +279,9 @@ def publish_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool
     step = "publish"
     subset = spark.read.parquet(lake.subset_path)
     if not _step_done(spark, lake, step, upstream, resume, lake.curated_path, "text"):
-        _write_manifest(spark, lake, step, UNFINISHED)
+        write_manifest(spark, lake, step, UNFINISHED)
         write_csv(subset, lake.curated_path, sources=[lake.subset_path])
-        _write_manifest(spark, lake, step, upstream)
+        write_manifest(spark, lake, step, upstream)
     catalog.register_csv_table(spark, lake.database, table, lake.curated_path, schema=subset.schema)
     catalog.refresh_table(spark, lake.database, table)
     return table

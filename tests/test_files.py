@@ -247,7 +247,7 @@ def test_resume_redoes_a_step_whose_output_is_missing(spark, sf001):
     lake = _lake(spark, ["sellers"])
     _stage(spark, sf001, lake)
     fingerprint = L.landing_fingerprints(spark, lake)["sellers"]
-    L._write_manifest(spark, lake, "convert-sellers", fingerprint)
+    L.write_manifest(spark, lake, "convert-sellers", fingerprint)
     report = {(r.zone, r.table_name): r.n_rows for r in L.lake_resume(spark, lake).collect()}
     assert report[("processing", "sellers_pqt")] == read_table(spark, sf001, "sellers").count()
 
