@@ -4,6 +4,10 @@ Every page scores its containers by the paragraphs they hold and votes for the
 best one's path of tags and classes.  Votes are added up per host, and each
 page's text is then taken from the container that won on its host, so a page
 with little text of its own isn't misread.
+
+Classes such as ``with-sidebar`` also stand on elements around an article.  An
+element named like page furniture therefore counts as such only beside the text
+that its host's pages vote for, not around it.
 """
 
 from __future__ import annotations
@@ -24,20 +28,22 @@ from lakezones.session import read_table, ship_package, stored
 PATHS = 8
 # Elements whose text is never part of an article.
 DROPPED_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select option textarea svg iframe "
+    "head title script style noscript template nav footer aside button select option textarea svg iframe "
     "object canvas audio video dialog menu".split()
 )
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark page furniture, unless the main text is inside.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice notices alert popup modal overlay nav navbar navigation menu menubar breadcrumb breadcrumbs sidebar aside "
     "complementary contentinfo footer masthead comment comments reply replies disqus share sharing social related "
     "recommended recommendations newsletter subscribe subscription signup login search pagination pager toolbar widget".split()
 )
+# Of these, words for what readers write, which may be longer than the article.
+COMMENT_NAMES = frozenset("comment comments reply replies disqus".split())
 CONTAINERS = frozenset("html body main article section div header td center".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption blockquote pre figure figcaption hr "
-    "address details summary fieldset legend hgroup".split()
+    "address details summary fieldset legend hgroup form".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of the first kind ends where one of the second begins.
@@ -55,17 +61,21 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class PageBlocks(HTMLParser):
-    """The text blocks of a page outside its furniture.
+    """The text blocks of a page.
 
     ``blocks`` has (containers, text, linked characters) of each in page order;
     a container is the number of an element in ``paths``, where its generalised
-    path stands: tags with their classes, digits left out.
+    path stands: tags with their classes, digits left out.  ``named`` has the
+    containers that look like furniture, and whether they look like comments.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.paths: list[str] = []
         self.blocks: list[tuple[tuple[int, ...], str, int]] = []
+        self.named: dict[int, bool] = {}
+        self._articles: dict[int, tuple[int, ...]] = {}  # with the containers around each
+        self._titled: set[int] = set()
         self._open: list[tuple[str, bool, int | None]] = []  # tag, dropped, container
         self._text: list[str] = []
         self._linked = self._links = 0
@@ -75,10 +85,12 @@ class PageBlocks(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            inside = tuple(c for _, _, c in self._open if c is not None)
-            self.blocks.append((inside, text, self._linked))
+            self.blocks.append((self._inside(), text, self._linked))
         self._text, self._linked = [], 0
 
+    def _inside(self) -> tuple[int, ...]:
+        return tuple(c for _, _, c in self._open if c is not None)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self._links += 1
@@ -93,18 +105,24 @@ class PageBlocks(HTMLParser):
             self._open.pop()
         values = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         names = set(_NAME.findall(" ".join(values.values()).lower()))
-        above = bool(self._open) and self._open[-1][1]
+        dropped = tag in DROPPED_TAGS or bool(self._open) and self._open[-1][1]
         # Headings in an article's own header belong to it; other headers don't.
         in_article = any(t in ("article", "main") for t, _, _ in self._open)
-        furniture = tag in DROPPED_TAGS or tag not in ("html", "body") and bool(names & DROPPED_NAMES)
-        dropped = above or furniture or (tag == "header" or "header" in names) and not in_article
+        named = tag == "form" or tag not in ("html", "body") and bool(names & DROPPED_NAMES)
+        named = named or (tag == "header" or "header" in names) and not in_article
         container = None
-        if tag in CONTAINERS and not dropped:
+        if (tag in CONTAINERS or named) and not dropped:
             parent = next((c for _, _, c in reversed(self._open) if c is not None), None)
             classes = ".".join(sorted(_NAME.findall(values.get("class", "").lower())))
             here = f"{tag}.{classes}" if classes else tag
             self.paths.append(here if parent is None else f"{self.paths[parent]}>{here}")
             container = len(self.paths) - 1
+            if named:
+                self.named[container] = bool(names & COMMENT_NAMES)
+            if tag in ("article", "main") and not names & COMMENT_NAMES:
+                self._articles[container] = (*self._inside(), container)
+        if tag == "h1" and not dropped:
+            self._titled.update(self._inside())
         self._open.append((tag, dropped, container))
 
     def handle_endtag(self, tag: str) -> None:
@@ -124,14 +142,53 @@ class PageBlocks(HTMLParser):
         if self._links:
             self._linked += len(data)
 
-    def best_path(self) -> str | None:
-        """The path of the container whose own paragraphs hold most text.
+    def _furniture(self) -> set[int]:
+        """The containers named like furniture that don't hold the page's main text.
+
+        Those around the longest article do, and those that, with others of
+        their path, hold most text outside links, unless they stand beside an
+        article with the page's title.  Comments may be most of a page, so they
+        must also hold its title, or all there is.
+        """
+        held: Counter[int] = Counter()
+        total = 0
+        if not self.named:
+            return set()
+        for inside, text, linked in self.blocks:
+            worth = max(0, len(text) - 2 * linked)
+            total += worth
+            for container in inside:
+                held[container] += worth
+        together: Counter[str] = Counter()
+        for container in self.named:
+            together[self.paths[container]] += held[container]
+        longest = max(self._articles, key=lambda c: held[c], default=None)
+        around = self._articles[longest] if longest is not None else ()
+        article = f"{self.paths[longest]}>" if longest in self._titled else ""
+        found = set()
+        for container, comments in self.named.items():
+            share = together[self.paths[container]] if self.paths[container].startswith(article) else 0
+            main = 2 * share > total and (not comments or container in self._titled or share == total)
+            if not main and container not in around:
+                found.add(container)
+        return found
+
+    def _named_around(self, inside: tuple[int, ...]) -> str | None:
+        """The path of the innermost container around a block that is named like furniture."""
+        return next((self.paths[c] for c in reversed(inside) if c in self.named), None)
+
+    def best_path(self) -> tuple[str | None, str]:
+        """(path, core) of the container whose own paragraphs hold most text.
 
         A block counts for the container it stands in, and half for the one
-        around that; text in links counts against it.
+        around that; text in links counts against it.  ``core`` is the path of
+        the innermost element named like furniture around most of that text,
+        empty if there is none.
         """
+        furniture = self._furniture()
+        blocks = [block for block in self.blocks if furniture.isdisjoint(block[0])]
         score: Counter[int] = Counter()
-        for inside, text, linked in self.blocks:
+        for inside, text, linked in blocks:
             worth = len(text) - 2 * linked
             for share, container in zip((1.0, 0.5), reversed(inside)):
                 score[container] += share * worth
@@ -139,18 +196,25 @@ class PageBlocks(HTMLParser):
             if self.paths[container].rpartition(">")[2].split(".")[0] in ("article", "main"):
                 score[container] = 2 * score[container] + 25
         best = max(score, key=lambda c: (score[c], -c), default=None)
-        return None if best is None else self.paths[best]
+        if best is None:
+            return None, ""
+        cores: Counter[str] = Counter()
+        if self.named:
+            for inside, text, _ in blocks:
+                if best in inside:
+                    cores[self._named_around(inside) or ""] += len(text)
+        return self.paths[best], max(cores, key=lambda c: (cores[c], c), default="")
 
     def sections(self) -> list[dict]:
-        """The text in page order, with the path of the innermost container it stands in."""
+        """The text in page order, with the paths of the innermost container it stands in and of that named like furniture."""
         found: list[dict] = []
         for inside, text, _ in self.blocks:
-            path = self.paths[inside[-1]] if inside else ""
-            if found and found[-1]["path"] == path:
+            path, named = self.paths[inside[-1]] if inside else "", self._named_around(inside)
+            if found and (found[-1]["path"], found[-1]["named"]) == (path, named):
                 found[-1]["texts"].append(text)
             else:
-                found.append({"path": path, "texts": [text]})
-        return [{"path": s["path"], "text": " ".join(s["texts"])} for s in found]
+                found.append({"path": path, "named": named, "texts": [text]})
+        return [{"path": s["path"], "named": s["named"], "text": " ".join(s["texts"])} for s in found]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -158,24 +222,25 @@ def _parsed(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         rows = []
         for row in batch.to_pylist():
             page = PageBlocks(row.pop("html"))
-            rows.append(row | {"best": page.best_path(), "sections": page.sections()})
+            best, core = page.best_path()
+            rows.append(row | {"best": best, "core": core, "sections": page.sections()})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def host_paths(parsed: DataFrame) -> DataFrame:
-    """(host, paths): the container paths that most of a host's pages vote for, best first.
+    """(host, paths): the containers (path, core) that most of a host's pages vote for, best first.
 
     The PATHS best stay, for hosts with several layouts; a page that has none
     of them uses its own best container.
     """
     votes = parsed.where("best IS NOT NULL").groupBy("host", F.col("best").alias("path"))
-    votes = votes.agg(F.count(F.lit(1)).alias("votes"))
+    votes = votes.agg(F.count(F.lit(1)).alias("votes"), F.mode("core", True).alias("core"))
     best = Window.partitionBy("host").orderBy(F.col("votes").desc(), "path")
     return (
         votes.withColumn("place", F.row_number().over(best))
         .where(F.col("place") <= PATHS)
         .groupBy("host")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "path"))), lambda x: x["path"]).alias("paths"))
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "path", "core"))), lambda x: F.struct(x["path"], x["core"])).alias("paths"))
     )
 
 
@@ -192,18 +257,26 @@ def page_text(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     named = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    columns = f"page_id {kind}, url string, host string, best string, sections array<struct<path:string,text:string>>"
+    columns = (
+        f"page_id {kind}, url string, host string, best string, core string, "
+        "sections array<struct<path:string,named:string,text:string>>"
+    )
     schema = to_arrow_schema(StructType.fromDDL(columns))
     # Pages are parsed once; what follows picks among their sections.
     parsed = stored(named.mapInArrow(lambda batches: _parsed(batches, schema), columns), "pages")
 
-    def within(section: Column, path: Column) -> Column:
-        return F.concat(section["path"], F.lit(">")).startswith(F.concat(path, F.lit(">")))
+    def within(inner: Column, outer: Column) -> Column:
+        return F.concat(inner, F.lit(">")).startswith(F.concat(outer, F.lit(">")))
 
-    present = F.filter("paths", lambda path: F.exists("sections", lambda s: within(s, path)))
-    chosen = F.coalesce(F.try_element_at(present, F.lit(1)), "best")
+    present = F.filter("paths", lambda p: F.exists("sections", lambda s: within(s["path"], p["path"])))
+    chosen = F.coalesce(F.try_element_at(present, F.lit(1)), F.struct(F.col("best").alias("path"), "core"))
     # Text outside any container has no path to choose and is taken whole.
-    picked = F.filter("sections", lambda s: F.col("chosen").isNull() | within(s, F.col("chosen")))
+    # Elements named like furniture count as such unless they are around the core.
+    picked = F.filter(
+        "sections",
+        lambda s: (F.col("chosen.path").isNull() | within(s["path"], F.col("chosen.path")))
+        & (s["named"].isNull() | within(F.col("chosen.core"), s["named"])),
+    )
     # Stored, the paths have a known size: Spark broadcasts them while they are
     # small, so the texts stay in place, and shuffles both sides beyond that.
     paths = stored(host_paths(parsed), "host-paths")

@@ -25,6 +25,31 @@ PAGES = {
     "plain text": ("just &lt;text&gt;", "just <text>"),
     "empty": ("", ""),
     "null": (None, ""),
+    "article beside the sidebar its wrapper names": (
+        "<div class='content with-sidebar'><article><h1>T</h1><p>Short.</p></article>"
+        "<div class='sidebar'><p>Archive of all the posts that were written here.</p></div></div>",
+        "T Short.",
+    ),
+    "text in widgets": (
+        "<div class='widget-wrap'><div class='widget text'><p>First part of the text.</p></div>"
+        "<div class='widget text'><p>Second part of it.</p></div></div><div class='newsletter'><p>Join us</p></div>",
+        "First part of the text. Second part of it.",
+    ),
+    "named element in an article": (
+        "<article><h1>Title</h1><div class='entry widget'><p>All of the text.</p><p>To its end.</p></div></article>",
+        "Title All of the text. To its end.",
+    ),
+    "form around the page": (
+        "<body><form action='/'><div class='page'><h1>T</h1><p>The text of the page.</p>"
+        "<form><label>Mail</label></form></div></form></body>",
+        "T The text of the page.",
+    ),
+    "more comments than text": (
+        "<div class='post'><h1>T</h1><p>Short text.</p><div id='comments'><p>"
+        + "A long comment, made up for this test. " * 9
+        + "</p></div></div>",
+        "T Short text.",
+    ),
     "cut off": ("<body><article><h1>T</h1><p>text goes o", "T text goes o"),
 }
 
@@ -45,9 +70,17 @@ def test_pages_of_a_host_decide_for_one_with_little_text(spark):
     assert sorted(r.text for r in found if r.page_id > 8) == ["Other host, its own best container.", "Short.", "Short."]
 
 
+def test_wrapper_named_like_furniture_is_known_from_other_pages(spark):
+    page = "<div class='main with-sidebar'><p>{}</p><div class='sidebar'><p>Links</p></div></div><div class='about'><p>{}</p></div>"
+    about = "About this site, the same each time."
+    rows = [(i, "http://a/", page.format("main text " * 20, about)) for i in range(3)] + [(9, "http://a/", page.format("Short.", about))]
+    found = page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {("main text " * 20).strip(), "Short."}
+
+
 def test_long_page_is_read_whole():
     html = "<article>" + "<p>word</p>" * 50000 + "</article>"
-    assert PageBlocks(html).sections() == [{"path": "article", "text": " ".join(["word"] * 50000)}]
+    assert PageBlocks(html).sections() == [{"path": "article", "named": None, "text": " ".join(["word"] * 50000)}]
 
 
 def test_empty_table(spark):
