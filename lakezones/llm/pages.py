@@ -18,14 +18,13 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakezones.session import read_table, ship_package, stored
 
-PATHS = 8
 # Elements whose text is never part of an article.
 DROPPED_TAGS = frozenset(
     "head title script style noscript template nav footer aside button select option textarea svg iframe "
@@ -205,6 +204,10 @@ class PageBlocks(HTMLParser):
                     cores[self._named_around(inside) or ""] += len(text)
         return self.paths[best], max(cores, key=lambda c: (cores[c], c), default="")
 
+    def layout(self) -> list[str]:
+        """The distinct paths of all containers that hold text, sorted."""
+        return sorted({self.paths[c] for c in {c for inside, _, _ in self.blocks for c in inside}})
+
     def sections(self) -> list[dict]:
         """The text in page order, with the paths of the innermost container it stands in and of that named like furniture."""
         found: list[dict] = []
@@ -223,24 +226,26 @@ def _parsed(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         for row in batch.to_pylist():
             page = PageBlocks(row.pop("html"))
             best, core = page.best_path()
-            rows.append(row | {"best": best, "core": core, "sections": page.sections()})
+            rows.append(row | {"best": best, "core": core, "layout": page.layout(), "sections": page.sections()})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def host_paths(parsed: DataFrame) -> DataFrame:
-    """(host, paths): the containers (path, core) that most of a host's pages vote for, best first.
+def layout_choices(parsed: DataFrame) -> DataFrame:
+    """(host, layout_id, chosen): the container (path, core) to read on pages of each layout.
 
-    The PATHS best stay, for hosts with several layouts; a page that has none
-    of them uses its own best container.
+    Of the containers that a layout has, it is the one that most of the host's
+    pages vote for.  Pages of one layout choose alike, so only distinct layouts
+    meet the votes, however many there are on a host.
     """
     votes = parsed.where("best IS NOT NULL").groupBy("host", F.col("best").alias("path"))
     votes = votes.agg(F.count(F.lit(1)).alias("votes"), F.mode("core", True).alias("core"))
-    best = Window.partitionBy("host").orderBy(F.col("votes").desc(), "path")
+    layouts = parsed.select("host", "layout_id", "layout").distinct()
     return (
-        votes.withColumn("place", F.row_number().over(best))
-        .where(F.col("place") <= PATHS)
-        .groupBy("host")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "path", "core"))), lambda x: F.struct(x["path"], x["core"])).alias("paths"))
+        layouts.select("host", "layout_id", F.explode("layout").alias("path"))
+        .join(votes, ["host", "path"])
+        .groupBy("host", "layout_id")
+        .agg(F.min(F.struct((-F.col("votes")).alias("rank"), "path", "core")).alias("top"))
+        .select("host", "layout_id", F.struct("top.path", "top.core").alias("chosen"))
     )
 
 
@@ -258,18 +263,17 @@ def page_text(pages: DataFrame) -> DataFrame:
     named = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     kind = pages.schema["page_id"].dataType.simpleString()
     columns = (
-        f"page_id {kind}, url string, host string, best string, core string, "
+        f"page_id {kind}, url string, host string, best string, core string, layout array<string>, "
         "sections array<struct<path:string,named:string,text:string>>"
     )
     schema = to_arrow_schema(StructType.fromDDL(columns))
     # Pages are parsed once; what follows picks among their sections.
-    parsed = stored(named.mapInArrow(lambda batches: _parsed(batches, schema), columns), "pages")
+    parsed = named.mapInArrow(lambda batches: _parsed(batches, schema), columns)
+    parsed = stored(parsed.withColumn("layout_id", F.xxhash64("layout")), "pages")
 
     def within(inner: Column, outer: Column) -> Column:
         return F.concat(inner, F.lit(">")).startswith(F.concat(outer, F.lit(">")))
 
-    present = F.filter("paths", lambda p: F.exists("sections", lambda s: within(s["path"], p["path"])))
-    chosen = F.coalesce(F.try_element_at(present, F.lit(1)), F.struct(F.col("best").alias("path"), "core"))
     # Text outside any container has no path to choose and is taken whole.
     # Elements named like furniture count as such unless they are around the core.
     picked = F.filter(
@@ -277,12 +281,11 @@ def page_text(pages: DataFrame) -> DataFrame:
         lambda s: (F.col("chosen.path").isNull() | within(s["path"], F.col("chosen.path")))
         & (s["named"].isNull() | within(F.col("chosen.core"), s["named"])),
     )
-    # Stored, the paths have a known size: Spark broadcasts them while they are
+    # Stored, the choices have a known size: Spark broadcasts them while they are
     # small, so the texts stay in place, and shuffles both sides beyond that.
-    paths = stored(host_paths(parsed), "host-paths")
+    choices = stored(layout_choices(parsed), "layout-choices")
     return (
-        parsed.join(paths, "host", "left")
-        .withColumn("chosen", chosen)
+        parsed.join(choices, ["host", "layout_id"], "left")
         .select("page_id", "url", F.array_join(F.transform(picked, lambda s: s["text"]), " ").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -78,6 +78,15 @@ def test_wrapper_named_like_furniture_is_known_from_other_pages(spark):
     assert {r.text for r in found} == {("main text " * 20).strip(), "Short."}
 
 
+def test_every_layout_of_a_host_counts(spark):
+    page = "<div class='theme{0}'><p>{1}</p></div><div class='about{0}'><p>About this site, the same each time.</p></div>"
+    themes = "abcdefghijkl"
+    rows = [(0, "http://a/", page.format(f"-{t}", "main text " * 20)) for t in themes for _ in range(3)]
+    rows += [(9, "http://a/", page.format(f"-{t}", "Short.")) for t in themes]
+    found = page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id = 9").collect()
+    assert [r.text for r in found] == ["Short."] * len(themes)
+
+
 def test_long_page_is_read_whole():
     html = "<article>" + "<p>word</p>" * 50000 + "</article>"
     assert PageBlocks(html).sections() == [{"path": "article", "named": None, "text": " ".join(["word"] * 50000)}]
