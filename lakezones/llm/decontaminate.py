@@ -1,9 +1,9 @@
 """Find benchmark passages in training documents, also with words substituted.
 
 Fixed masks over eight consecutive words leave two of them out, so a hash of
-the rest still matches where such a word was changed.  Hashes of documents and
-of benchmark items are joined, and around each hit the two texts are compared
-word by word.
+the rest still matches where such a word was changed.  Items too short for a
+mask are hashed whole.  Hashes of documents and of benchmark items are joined,
+and around each hit the two texts are compared word by word.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lakezones.llm.words import buffers, byte_class, mixed, spans, word_hashes
 from lakezones.session import read_table, ship_package, stored
 
-MASKS = ("11101101", "11011011", "10110111")
+# Wherever a fifth of 8 to 12 words in a row is changed, some mask still matches.
+MASKS = ("01111011", "10111011", "11001111", "11010111", "11011011", "11111001", "11111010")
 SPAN = len(MASKS[0])
 WINDOW = 12
 SIMILARITY = 0.8
@@ -50,6 +51,16 @@ def seeds(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         yield places, mixed(total[places])
 
 
+def whole_runs(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, hashes) of all runs of ``size`` words, fewer than SPAN, within one text."""
+    n = max(0, len(words) - size + 1)
+    places = np.flatnonzero(rows[:n] == rows[size - 1 :])
+    total = np.full(len(places), len(MASKS) + size, np.uint64)
+    for offset in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[places + offset]
+    return places, mixed(total)
+
+
 def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mask = np.uint64((1 << FILTER_BITS) - 1)
     return (hashes & mask).astype(np.int64), ((hashes >> np.uint64(32)) & mask).astype(np.int64)
@@ -59,7 +70,13 @@ def _item_seeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         words, rows = text_words(frame["text"])
         first = np.searchsorted(rows, np.arange(len(frame)))
-        for places, hashes in seeds(words, rows):
+        count = np.bincount(rows, minlength=len(frame))
+        found = [(0, places, hashes) for places, hashes in seeds(words, rows)]
+        for size in range(1, SPAN):
+            places, hashes = whole_runs(words, rows, size)
+            whole = count[rows[places]] == size
+            found.append((size, places[whole], hashes[whole]))
+        for size, places, hashes in found:
             one, two = _slots(hashes)
             yield pd.DataFrame(
                 {
@@ -68,6 +85,7 @@ def _item_seeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "seed": hashes.view(np.int64),
                     "one": one,
                     "two": two,
+                    "size": size,
                 }
             )
 
@@ -97,29 +115,34 @@ def _seed_filter(found: DataFrame) -> np.ndarray:
     return bits
 
 
-def _suspects(frames: Iterator[pd.DataFrame], bits: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Stretches of documents around seeds that the benchmark may hold."""
+def _suspects(frames: Iterator[pd.DataFrame], bits: np.ndarray, sizes: list[int]) -> Iterator[pd.DataFrame]:
+    """Stretches of documents around seeds that the benchmark may hold.
+
+    ``sizes`` has the numbers of words of items that are hashed whole.  A run
+    that may be such an item is a stretch of its own, once for each document.
+    """
 
     def hit(slots: np.ndarray) -> np.ndarray:
         return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
+    def known(hashes: np.ndarray) -> np.ndarray:
+        one, two = _slots(hashes)
+        maybe = np.flatnonzero(hit(one))
+        return maybe[hit(two[maybe])]
+
     for frame in frames:
         words, rows = text_words(frame["text"])
         places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for at, found in seeds(words, rows):
-            one, two = _slots(found)
-            maybe = np.flatnonzero(hit(one))
-            maybe = maybe[hit(two[maybe])]
+            maybe = known(found)
             places.append(at[maybe])
             hashes.append(found[maybe])
         at, found = np.concatenate(places), np.concatenate(hashes)
-        if not len(at):
-            continue
         order = np.argsort(at, kind="stable")
         at, found = at[order], found[order]
         new = (np.diff(at) > 2 * WINDOW) | (np.diff(rows[at]) != 0)
         out = []
-        for group in np.split(np.arange(len(at)), np.flatnonzero(new) + 1):
+        for group in np.split(np.arange(len(at)), np.flatnonzero(new) + 1) if len(at) else []:
             row = rows[at[group[0]]]
             low, high = np.searchsorted(rows, [row, row + 1])
             low, high = max(low, at[group[0]] - WINDOW), min(high, at[group[-1]] + SPAN + WINDOW)
@@ -131,7 +154,15 @@ def _suspects(frames: Iterator[pd.DataFrame], bits: np.ndarray) -> Iterator[pd.D
                     found[group].view(np.int64),
                 )
             )
-        yield pd.DataFrame(out, columns=["doc_id", "words", "places", "seeds"])
+        for size in sizes:
+            at, found = whole_runs(words, rows, size)
+            maybe = known(found)
+            runs = pd.DataFrame({"row": rows[at[maybe]], "at": at[maybe], "seed": found[maybe].view(np.int64)})
+            for row, start, seed in runs.drop_duplicates(["row", "seed"]).itertuples(index=False):
+                run = words[start : start + size].view(np.int64)
+                out.append((frame["doc_id"].iat[row], run, np.zeros(1, np.int32), np.array([seed], np.int64)))
+        if out:
+            yield pd.DataFrame(out, columns=["doc_id", "words", "places", "seeds"])
 
 
 def overlap(words: np.ndarray, item: np.ndarray, shift: int) -> int:
@@ -162,22 +193,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are runs of letters and digits, whatever their case.  A document holds
     an item if twelve consecutive words of both, or all of a shorter item, agree
     in at least 80 %; ``same_words`` counts equal words of the best such place.
-    Items of fewer than eight words are too common to be told from chance and
-    find nothing, nor do null and empty texts.  Rows that repeat an id count as
-    one, and rows whose doc_id is null are reported together.
+    An item of fewer than eight words must be there word for word; one that is a
+    common phrase is found wherever that stands.  Items without a word find
+    nothing.  Rows that repeat an id count as one, and rows whose doc_id is null
+    are reported together.
     """
     spark = docs.sparkSession
     ship_package(spark)
     items = stored(benchmark.select("item_id", "text").withColumn("item", F.monotonically_increasing_id()), "items")
     found = stored(
-        items.mapInPandas(_item_seeds, "item long, item_at long, seed long, one long, two long"), "item-seeds"
+        items.mapInPandas(_item_seeds, "item long, item_at long, seed long, one long, two long, size int"), "item-seeds"
     )
+    sizes = sorted(row["size"] for row in found.where("size > 0").select("size").distinct().collect())
     shared = spark.sparkContext.broadcast(_seed_filter(found))
     kind = docs.schema["doc_id"].dataType.simpleString()
     suspects = stored(
         docs.select("doc_id", "text")
         .mapInPandas(
-            lambda frames: _suspects(frames, shared.value),
+            lambda frames: _suspects(frames, shared.value, sizes),
             f"doc_id {kind}, words array<long>, places array<int>, seeds array<long>",
         )
         .withColumn("stretch", F.monotonically_increasing_id()),

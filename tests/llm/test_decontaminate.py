@@ -1,6 +1,7 @@
 """Planted benchmark passages are found, also with words changed; chance matches aren't."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -41,6 +42,34 @@ def test_planted_passages(spark):
     assert sorted(r.doc_id for r in clean.collect()) == sorted(d for d, *_ in docs if d not in {p for p, _ in planted})
 
 
+def test_every_allowed_change_of_a_short_passage_is_found(spark):
+    rng = random.Random(6)
+    items, docs = [], []
+    for size, changes in [(8, 1), (9, 1), (10, 2), (11, 2), (12, 2)]:
+        items.append((size, " ".join(made_up(rng, size))))
+        for places in combinations(range(size), changes):
+            words = items[-1][1].split()
+            for place in places:  # made-up substitutions
+                words[place] = "changed"
+            docs.append((len(docs), " ".join(["before", *words, "after"]), str(size)))
+    frame = spark.createDataFrame(docs, SCHEMA)
+    found = contaminated(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, str(r.item_id)) for r in found} == {(doc_id, size) for doc_id, _, size in docs}
+
+
+def test_items_of_few_words_are_found_word_for_word(spark):
+    rng = random.Random(7)
+    items = [(size, " ".join(made_up(rng, size))) for size in range(1, 8)]
+    docs = [(size, f"Before, {text.upper()}; after. {text}", "x") for size, text in items]
+    docs += [(10 + size, f"{text.rpartition(' ')[0]} changed", "x") for size, text in items]
+    docs += [(20, items[2][1], "x"), (21, "other", "x"), (22, None, "x")]
+    frame = spark.createDataFrame(docs, SCHEMA)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted(map(tuple, contaminated(frame, benchmark).collect()))
+    assert found == [(size, size, size, size) for size in range(1, 8)] + [(20, 3, 3, 3)]
+    assert {r.doc_id for r in without_benchmark(frame, benchmark).collect()} == {*range(11, 18), 21, 22}
+
+
 def test_overlap_needs_a_window_that_agrees():
     item = np.arange(20)
     doc = np.concatenate([[-1] * 5, item, [-1] * 5])
