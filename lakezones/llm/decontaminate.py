@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.llm.words import buffers, byte_class, mixed, spans, word_hashes
-from lakezones.session import read_table, ship_package, stored
+from lakezones.session import read_table, ship_package, stored, stored_rows
 
 # Wherever a fifth of 8 to 12 words in a row is changed, some mask still matches.
 MASKS = ("01111011", "10111011", "11001111", "11010111", "11011011", "11111001", "11111010")
@@ -236,9 +236,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    found = contaminated(docs, benchmark).select("doc_id").where("doc_id IS NOT NULL").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark item, whatever their doc_id; all columns stay."""
+    rows, row = stored_rows(docs, "documents")
+    found = contaminated(rows.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, source_root: str) -> DataFrame:

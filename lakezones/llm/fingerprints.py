@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakezones.operators.graph import connected_components
-from lakezones.session import read_table, ship_package, stored
+from lakezones.session import read_table, ship_package, stored, stored_rows
 
 SEED = 42
 BLOCK = 1 << 16
@@ -149,14 +149,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one of the smallest id.
+    """``docs`` with one row of each group of near-duplicates, the one of the smallest doc_id.
 
-    All columns stay.  Rows that repeat a doc_id count as one document; rows
-    without a doc_id are left out, as no group can name them.
+    All columns stay.  Groups are of texts: rows without a doc_id and different
+    texts that share one stay as well, unless they have a near-duplicate.  A
+    row with a doc_id goes before one without.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows, row = stored_rows(docs, "documents")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = (
+        rows.select("doc_id", row)
+        .join(groups.select(F.col("doc_id").alias(row), "component_id"), row)
+        .groupBy("component_id")
+        .agg(first.alias("first"))
+        .select(F.col(f"first.{row}").alias(row))
+    )
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, source_root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -73,6 +74,15 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+def stored_rows(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """A stored copy of ``df`` in which every row has a number of its own, and that column's name.
+
+    The numbers tell rows apart whose own ids are null or repeat.
+    """
+    name = unique_name("row")
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), label), name
+
+
 _SHIPPED: set[str] = set()
 
 

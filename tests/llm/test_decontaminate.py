@@ -70,6 +70,13 @@ def test_items_of_few_words_are_found_word_for_word(spark):
     assert {r.doc_id for r in without_benchmark(frame, benchmark).collect()} == {*range(11, 18), 21, 22}
 
 
+def test_clean_rows_stay_whatever_their_id(spark):
+    item = " ".join(made_up(random.Random(8), 15))
+    docs = [(None, item, "x"), (None, "clean", "x"), (1, item, "x"), (1, "clean too", "x")]
+    clean = without_benchmark(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.text for r in clean.collect()) == ["clean", "clean too"]
+
+
 def test_overlap_needs_a_window_that_agrees():
     item = np.arange(20)
     doc = np.concatenate([[-1] * 5, item, [-1] * 5])

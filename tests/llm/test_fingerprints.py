@@ -72,10 +72,18 @@ def test_pairs_of_bit_flips_are_all_found(spark):
 
 
 def test_one_of_each_group_stays_with_all_columns(spark):
-    rows = [(3, "a b c d", "x"), (1, "A b c d", "y"), (2, "other text here", None), (2, "other text here", None), (None, "z", "z")]
+    rows = [(3, "a b c d", "x"), (1, "A b c d", "y"), (2, "other text here", None), (2, "other text here", None)]
+    rows += [(2, "shares its id only", "x"), (None, "z", "z"), (None, "Z", "z"), (None, "a b c d", "z"), (None, "y", "z")]
     kept = one_per_group(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "bits"]
-    assert sorted(map(tuple, kept.collect())) == [(1, "A b c d", "y"), (2, "other text here", None)]
+    found = [(r.doc_id, (r.text or "").lower(), r.bits) for r in kept.collect()]
+    assert sorted(found, key=str) == [
+        (1, "a b c d", "y"),
+        (2, "other text here", None),
+        (2, "shares its id only", "x"),
+        (None, "y", "z"),
+        (None, "z", "z"),
+    ]
 
 
 def test_empty_table(spark):
