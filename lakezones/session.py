@@ -83,6 +83,19 @@ def stored_rows(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     return stored(df.withColumn(name, F.monotonically_increasing_id()), label), name
 
 
+def sending_dir(spark: SparkSession, label: str) -> str:
+    """A new local folder for files that Spark's driver sends to every executor (``SparkContext.addFile``).
+
+    It lies under the shared root where that is a mounted folder; where it is
+    an object store, only the driver reads the files, and from its own disk.
+    """
+    root = shared_root(spark)
+    local = root.removeprefix("file:") if (root.startswith("file:") or "://" not in root) else tempfile.mkdtemp(prefix="run-")
+    path = os.path.join(local, "lakezones", f"{label}-{uuid.uuid4().hex[:12]}")
+    os.makedirs(path, exist_ok=True)
+    return path
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -100,11 +113,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = shared_root(spark)
-    local = root.removeprefix("file:") if (root.startswith("file:") or "://" not in root) else tempfile.mkdtemp(prefix="run-")
-    target_dir = os.path.join(local, "lakezones", f"pyfiles-{uuid.uuid4().hex[:12]}")
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "lakezones.zip")
+    archive = os.path.join(sending_dir(spark, "pyfiles"), "lakezones.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, names in os.walk(package_dir):
             for name in names:
