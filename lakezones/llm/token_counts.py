@@ -1,8 +1,8 @@
 """Token counts of documents that stay right as the documents are edited.
 
-A text is cut into leaves where a word ends and white space begins.  No token
-of a byte-pair tokenizer with the usual split pattern reaches over such a cut,
-so the leaves' counts add up to the text's.  A segment tree per document holds
+A text is cut into leaves where a word ends and white space or punctuation
+begins.  No token of a byte-pair tokenizer with the usual split pattern reaches
+over such a cut, so the leaves' counts add up to the text's.  A segment tree per document holds
 the characters and tokens below each node.  An edit re-encodes only the leaves
 it touches, with their neighbours where a cut has gone, and updates the sums
 above them.
@@ -28,7 +28,8 @@ LEAF_CHARS = 512
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Splits text into words before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CUT = re.compile(r"(?<=\S)(?=\s)")
+# White space after anything else, or punctuation (also of Chinese and Japanese) after a letter or digit.
+_CUT = re.compile(r"(?<=\S)(?=[ \t-\r])|(?<=[^\W_])(?=[!-/:-@\[-`{-~\u2010-\u2027\u3001-\u3003\u3008-\u3011\uff01-\uff0f])")
 
 
 @lru_cache(maxsize=2)
@@ -40,7 +41,7 @@ def tokenizer(path: str) -> tiktoken.Encoding:
 
 
 def leaves(text: str, size: int = LEAF_CHARS) -> list[str]:
-    """Cut a text at the first end of a word after every ``size`` characters."""
+    """Cut a text at the first end of a word that is ``size`` or more characters after the last cut."""
     out, at = [], 0
     while at < len(text):
         cut = _CUT.search(text, at + size) if at + size < len(text) else None
@@ -50,6 +51,11 @@ def leaves(text: str, size: int = LEAF_CHARS) -> list[str]:
     return out
 
 
+def _parted(left: str, right: str) -> bool:
+    """Whether no token can reach from one text into the next."""
+    return bool(left and right and _CUT.match(left[-1] + right[0], 1))
+
+
 class TokenTree:
     """Segment trees of the characters and tokens of a text's leaves.
 
@@ -109,11 +115,11 @@ class TokenTree:
         if not self.texts:
             self.texts = [""]
         text = self.texts[first][:begin] + inserted + self.texts[last][end:]
-        # A cut stands between a word's end and white space.  Take in the
-        # neighbour, past leaves that earlier edits have emptied, where it has gone.
-        while (text == "" or not text[0].isspace()) and (before := self._filled(first - 1, -1)) is not None:
+        # Take in the neighbours, past leaves that earlier edits have emptied,
+        # where the edit has left no place to cut.
+        while (before := self._filled(first - 1, -1)) is not None and not _parted(self.texts[before], text):
             first, text = before, self.texts[before] + text
-        while (after := self._filled(last + 1, 1)) is not None and (text == "" or text[-1].isspace()):
+        while (after := self._filled(last + 1, 1)) is not None and not _parted(text, self.texts[after]):
             last, text = after, text + self.texts[after]
         self._put(first, text, len(encoding.encode_ordinary(text)))
         for leaf in range(first + 1, last + 1):
