@@ -44,6 +44,8 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption blockquote pre figure figcaption hr "
     "address details summary fieldset legend hgroup form".split()
 )
+# Elements that a head may hold; any other one ends it, as text does.
+HEAD_TAGS = frozenset("title script style noscript template base link meta".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of the first kind ends where one of the second begins.
 IMPLIED_ENDS = {
@@ -90,7 +92,14 @@ class PageBlocks(HTMLParser):
     def _inside(self) -> tuple[int, ...]:
         return tuple(c for _, _, c in self._open if c is not None)
 
+    def _end_head(self) -> None:
+        """End an open head, whose end tag may be left out."""
+        if self._open and self._open[-1][0] == "head":
+            self._open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag == "a":
             self._links += 1
         if tag == "br":
@@ -135,6 +144,8 @@ class PageBlocks(HTMLParser):
             del self._open[at:]
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self._open and self._open[-1][1]:
             return
         self._text.append(data)

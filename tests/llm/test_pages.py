@@ -61,6 +61,26 @@ def test_single_pages(spark, name):
     assert [tuple(r) for r in rows] == [(1, "http://a/b", text, len(text))]
 
 
+def test_optional_tags_may_be_left_out():
+    """Each tag that HTML lets a page leave out, alone and with all others."""
+    page = (
+        "<html><head><title>Not text</title><meta charset=utf-8></head><body><nav><ul><li>Menu</li></ul></nav>"
+        "<article><h1>T</h1><p>One</p><ul><li>a</li><li>b</li></ul><dl><dt>c</dt><dd>d</dd></dl><table><thead><tr><th>e</th></tr>"
+        "</thead><tbody><tr><td>f</td><td>g</td></tr></tbody></table><p>End</p></article></body></html>"
+    )
+    whole = PageBlocks(page).sections()
+    assert " ".join(s["text"] for s in whole if "article" in s["path"]) == "T One a b c d e f g End"
+    optional = "<html> <head> <body> </head> </body> </html> </p> </li> </dt> </dd> </tr> </th> </td> </thead> </tbody>".split()
+    texts = [s["text"] for s in whole]
+    for tag in optional:
+        assert [s["text"] for s in PageBlocks(page.replace(tag, "")).sections()] == texts, tag
+    bare = page
+    for tag in optional:
+        bare = bare.replace(tag, "")
+    assert [s["text"] for s in PageBlocks(bare).sections()] == texts
+    assert PageBlocks("<head><title>x</title>\n words").sections()[0]["text"] == "words"
+
+
 def test_pages_of_a_host_decide_for_one_with_little_text(spark):
     page = "<body><div class='content7'><p>{}</p></div><div class='about'><p>{}</p></div></body>"
     rows = [(i, f"https://Host.example:1/{i}?q", page.format("main text " * 20, "About this site, the same each time.")) for i in range(5)]
