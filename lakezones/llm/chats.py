@@ -90,9 +90,6 @@ class _Pack:
         self.turns = turns
         self.chats.append({"conv_id": conv_id, "node": self.path[-1]})
 
-    def full(self) -> bool:
-        return self.size >= PACK_CHARS or len(self.chats) >= PACK_CHATS
-
     def row(self) -> dict:
         return {"stream": "".join(self.parts), "nodes": self.nodes, "losses": self.losses, "chats": self.chats}
 
@@ -105,12 +102,14 @@ def whole_context(node: dict) -> list[dict]:
     return [*before, {"start": node["start"], "end": node["end"]}]
 
 
-def _packs(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _packs(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, stream_chars: int, stream_chats: int
+) -> Iterator[pa.RecordBatch]:
     pack = _Pack()
     for batch in batches:
         for chat in batch.to_pylist():
             pack.add(chat["conv_id"], [(t["role"] or "", t["text"] or "") for t in chat["turns"]])
-            if pack.full():
+            if pack.size >= stream_chars or len(pack.chats) >= stream_chats:
                 yield pa.RecordBatch.from_pylist([pack.row()], schema)
                 pack = _Pack()
     if pack.chats:
@@ -123,16 +122,16 @@ PACKS = (
 )
 
 
-def pack_chats(turns: DataFrame) -> DataFrame:
+def pack_chats(turns: DataFrame, stream_chars: int = PACK_CHARS, stream_chats: int = PACK_CHATS) -> DataFrame:
     """Pack conversations, given as rows of (conv_id, turn, role, text), into streams.
 
     ``stream`` is template text, counted in characters.  ``nodes`` are its turns:
     where they start and end, the position id of their first character, and the
     earlier intervals they attend to.  ``losses`` are the assistants' texts, and
     ``chats`` name each conversation's last turn.  A stream ends after
-    PACK_CHARS characters or PACK_CHATS conversations, so a beginning shared by
-    any number of conversations is written once per stream, and no stream
-    outgrows a task.
+    ``stream_chars`` characters or ``stream_chats`` conversations, so a beginning
+    shared by any number of conversations is written once per stream, and no
+    stream outgrows a task.
 
     Turns go by number, equal numbers by role and text; repeated rows are turns
     of their own.  Null roles and texts are empty.  A conversation is one
@@ -148,7 +147,9 @@ def pack_chats(turns: DataFrame) -> DataFrame:
         .sortWithinPartitions("key", "conv_id")
     )
     schema = to_arrow_schema(StructType.fromDDL(PACKS))
-    return ordered.select("conv_id", "turns").mapInArrow(lambda batches: _packs(batches, schema), PACKS)
+    return ordered.select("conv_id", "turns").mapInArrow(
+        lambda batches: _packs(batches, schema, stream_chars, stream_chats), PACKS
+    )
 
 
 def read_chats(pack: dict) -> Iterator[tuple[int, str, list[str]]]:

@@ -2,7 +2,7 @@
 
 Fixed masks over eight consecutive words leave two of them out, so a hash of
 the rest still matches where such a word was changed.  Items too short for a
-mask are hashed whole.  Hashes of documents and of benchmark items are joined,
+mask are hashed whole, and without each of their words in turn.  Hashes of documents and of benchmark items are joined,
 and around each hit the two texts are compared word by word.
 """
 
@@ -24,6 +24,7 @@ SPAN = len(MASKS[0])
 WINDOW = 12
 SIMILARITY = 0.8
 FILTER_BITS = 26
+LEAST_WORDS = 5
 
 
 def text_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -51,14 +52,20 @@ def seeds(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         yield places, mixed(total[places])
 
 
-def whole_runs(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(places, hashes) of all runs of ``size`` words, fewer than SPAN, within one text."""
+def whole_runs(words: np.ndarray, rows: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(places, hashes) of all runs of ``size`` words, fewer than SPAN, within one text.
+
+    First of whole runs, then with each word left out in turn, if the others
+    are enough to agree.
+    """
     n = max(0, len(words) - size + 1)
     places = np.flatnonzero(rows[:n] == rows[size - 1 :])
-    total = np.full(len(places), len(MASKS) + size, np.uint64)
-    for offset in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + words[places + offset]
-    return places, mixed(total)
+    for left_out in range(-1, size if size - 1 >= SIMILARITY * size else 0):
+        total = np.full(len(places), len(MASKS) + SPAN * size + left_out + 2, np.uint64)
+        for offset in range(size):
+            if offset != left_out:
+                total = total * np.uint64(0x9E3779B97F4A7C15) + words[places + offset]
+        yield places, mixed(total)
 
 
 def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,9 +80,9 @@ def _item_seeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = np.bincount(rows, minlength=len(frame))
         found = [(0, places, hashes) for places, hashes in seeds(words, rows)]
         for size in range(1, SPAN):
-            places, hashes = whole_runs(words, rows, size)
-            whole = count[rows[places]] == size
-            found.append((size, places[whole], hashes[whole]))
+            for places, hashes in whole_runs(words, rows, size):
+                whole = count[rows[places]] == size
+                found.append((size, places[whole], hashes[whole]))
         for size, places, hashes in found:
             one, two = _slots(hashes)
             yield pd.DataFrame(
@@ -155,12 +162,12 @@ def _suspects(frames: Iterator[pd.DataFrame], bits: np.ndarray, sizes: list[int]
                 )
             )
         for size in sizes:
-            at, found = whole_runs(words, rows, size)
-            maybe = known(found)
-            runs = pd.DataFrame({"row": rows[at[maybe]], "at": at[maybe], "seed": found[maybe].view(np.int64)})
-            for row, start, seed in runs.drop_duplicates(["row", "seed"]).itertuples(index=False):
-                run = words[start : start + size].view(np.int64)
-                out.append((frame["doc_id"].iat[row], run, np.zeros(1, np.int32), np.array([seed], np.int64)))
+            for at, found in whole_runs(words, rows, size):
+                maybe = known(found)
+                runs = pd.DataFrame({"row": rows[at[maybe]], "at": at[maybe], "seed": found[maybe].view(np.int64)})
+                for row, start, seed in runs.drop_duplicates(["row", "seed"]).itertuples(index=False):
+                    run = words[start : start + size].view(np.int64)
+                    out.append((frame["doc_id"].iat[row], run, np.zeros(1, np.int32), np.array([seed], np.int64)))
         if out:
             yield pd.DataFrame(out, columns=["doc_id", "words", "places", "seeds"])
 
@@ -193,8 +200,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are runs of letters and digits, whatever their case.  A document holds
     an item if twelve consecutive words of both, or all of a shorter item, agree
     in at least 80 %; ``same_words`` counts equal words of the best such place.
-    An item of fewer than eight words must be there word for word; one that is a
-    common phrase is found wherever that stands.  Items without a word find
+    So an item of fewer than five words must be there word for word, and one that
+    is a common word or phrase is found wherever that stands.  Items without a word find
     nothing.  Rows that repeat an id count as one, and rows whose doc_id is null
     are reported together.
     """
@@ -235,10 +242,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item, whatever their doc_id; all columns stay."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, whatever their doc_id; all columns stay.
+
+    Items of fewer than ``least_words`` words, such as "Yes", remove nothing:
+    clean texts hold them too.
+    """
     rows, row = stored_rows(docs, "documents")
     found = contaminated(rows.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    found = found.where(F.col("item_words") >= least_words)
     return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)
 
 

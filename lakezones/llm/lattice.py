@@ -257,7 +257,8 @@ def near_duplicates(
     vectors, and wants more probes.
 
     Rows whose vec_id or label is null, and vectors that are null, empty, zero
-    or hold null or non-finite numbers, link with nothing.
+    or hold null or non-finite numbers, link with nothing.  Rows that share a
+    vec_id but not the vector are vectors of their own.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -267,7 +268,8 @@ def near_duplicates(
     classes = stored(
         rows.where(able)
         .groupBy("label", "embedding")
-        .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")),
+        .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id()),
         "classes",
     )
     compared = (
@@ -282,14 +284,16 @@ def near_duplicates(
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(spark, found, "id", "other").withColumnRenamed("node", "id")
+    grouped = classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = (
-        classes.join(links, "id", "left")
-        .join(components, "id", "left")
+        grouped.join(links, "id", "left")
+        .join(names, "component")
         .select(
             "label",
             "embedding",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
+            "component_id",
         )
     )
     linked = rows.where(able).join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakezones.operators.ranks import numbered
-from lakezones.session import read_table, stored
+from lakezones.session import read_table, stored, stored_rows
 
 WEIGHTS = (5, 2, 1)
 
@@ -56,6 +56,7 @@ def copies(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 7,
+    row: str | None = None,
 ) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies): how often the mix takes each row.
 
@@ -65,13 +66,15 @@ def copies(
     similar size, the words taken stay within about one document of the target,
     and equal seeds give equal mixes.  Null texts and texts without words have
     size 0 and are taken like others, at no words; a source without any word
-    gives nothing.  Null is a source of its own.
+    gives nothing.  Null is a source of its own.  ``row`` may name a column that
+    tells apart rows of equal doc_id; it is returned as well.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    ids = ["doc_id", row] if row else ["doc_id"]
+    sizes = stored(docs.select(*ids, "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sizes, weights, share, most)
     # Rank by a key that isn't null: the source with a mark before it.
     keyed = sizes.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    order = [F.col("size").desc(), F.xxhash64(F.col("doc_id"), F.lit(seed)), F.col("doc_id")]
+    order = [F.col("size").desc(), F.xxhash64(F.col("doc_id"), F.lit(seed)), *ids]
     ranked = numbered(keyed, "key", order, "place")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.lit(random.Random(seed).random())
@@ -79,24 +82,16 @@ def copies(
     return (
         ranked.alias("r")
         .join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "r.source", "size", "source_size", "target", taken.cast("int").alias("copies"))
+        .select(*ids, "r.source", "size", "source_size", "target", taken.cast("int").alias("copies"))
     )
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; all columns stay.
-
-    Rows that repeat a doc_id are taken as often as the most taken of them.
-    """
-    taken = copies(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    # The row travels as one column, so none of its names can clash.
-    return (
-        docs.select("doc_id", F.struct(*docs.columns).alias("document"))
-        .alias("d")
-        .join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
-        .select("document", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("document.*")
-    )
+    """``docs`` with each row as often as the mix takes it, whatever its doc_id; all columns stay."""
+    rows, row = stored_rows(docs, "documents")
+    taken = copies(rows, row=row, **options).where("copies > 0").select(row, F.col("copies").alias(f"{row}_copies"))
+    each = F.explode(F.sequence(F.lit(1), f"{row}_copies")).alias(f"{row}_copy")
+    return rows.join(taken, row).select(*docs.columns, each).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, source_root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 from hashlib import sha256
 
+import pytest
+
 from lakezones.llm import chats
 from lakezones.llm.chats import chat_digests, escape, pack_chats, parse_turns, read_chats, unescape
 
@@ -66,9 +68,9 @@ def test_shared_turns_are_written_once_and_attention_stays_on_the_path(spark):
             assert parse_turns(formatted) == turns[conv_id]
 
 
-def test_streams_end_at_their_limit(spark, monkeypatch):
-    monkeypatch.setattr(chats, "PACK_CHATS", 1)
-    pack = chats._Pack()
-    pack.add(1, [("user", "a")])
-    assert pack.full()
+@pytest.mark.parametrize("limit", [{"stream_chats": 1}, {"stream_chars": 1}])
+def test_streams_end_at_their_limit(spark, limit):
+    rows = made_up_chats()
+    packs = pack_chats(spark.createDataFrame(rows, SCHEMA), **limit)
+    assert packs.count() == len(expected(rows))
     assert pack_chats(spark.createDataFrame([], SCHEMA)).count() == 0

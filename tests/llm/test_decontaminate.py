@@ -57,17 +57,21 @@ def test_every_allowed_change_of_a_short_passage_is_found(spark):
     assert {(r.doc_id, str(r.item_id)) for r in found} == {(doc_id, size) for doc_id, _, size in docs}
 
 
-def test_items_of_few_words_are_found_word_for_word(spark):
+def test_items_of_few_words(spark):
+    """Up to four words must all be there; of five to seven, one may be changed."""
     rng = random.Random(7)
     items = [(size, " ".join(made_up(rng, size))) for size in range(1, 8)]
     docs = [(size, f"Before, {text.upper()}; after. {text}", "x") for size, text in items]
-    docs += [(10 + size, f"{text.rpartition(' ')[0]} changed", "x") for size, text in items]
+    changed = [(100 * size + i, text.split(), i) for size, text in items for i in range(size)]
+    docs += [(i, " ".join(["a", *words[:at], "changed", *words[at + 1 :], "b"]), "x") for i, words, at in changed]
     docs += [(20, items[2][1], "x"), (21, "other", "x"), (22, None, "x")]
     frame = spark.createDataFrame(docs, SCHEMA)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = sorted(map(tuple, contaminated(frame, benchmark).collect()))
-    assert found == [(size, size, size, size) for size in range(1, 8)] + [(20, 3, 3, 3)]
-    assert {r.doc_id for r in without_benchmark(frame, benchmark).collect()} == {*range(11, 18), 21, 22}
+    near = [(100 * size + i, size, size - 1, size) for size in (5, 6, 7) for i in range(size)]
+    assert found == [(size, size, size, size) for size in range(1, 8)] + [(20, 3, 3, 3)] + near
+    clean = {r.doc_id for r in without_benchmark(frame, benchmark).collect()}
+    assert clean == {d for d, *_ in docs} - {5, 6, 7} - {n[0] for n in near}
 
 
 def test_clean_rows_stay_whatever_their_id(spark):

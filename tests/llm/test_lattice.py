@@ -58,6 +58,17 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     check(spark, rows)
 
 
+def test_vectors_that_share_an_id_stay_apart(spark):
+    """Numbered by place, the rows must link as they do under ids that repeat."""
+    rows = made_up_vectors(12, 4, label=lambda g: 1)
+    links = plain_links(rows)
+    shared = [(i % 11, *row[1:3], i) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(shared, SCHEMA)
+    groups = {i: min(shared[j][0] for j in links if plain_component(links, j) == plain_component(links, i)) for i in links}
+    expected = sorted((shared[i][0], len(links[i]), groups[i]) for i in links)
+    assert sorted(tuple(r)[:3] for r in lattice.near_duplicates(df).collect()) == expected
+
+
 def test_a_crowded_cell_is_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(lattice, "PART", 20)
     check(spark, made_up_vectors(3, 120, label=lambda g: 1))

@@ -56,11 +56,20 @@ def test_equal_seeds_give_equal_mixes(docs):
 
 
 def test_mixed_rows_keep_their_columns(docs):
-    taken = {r.doc_id: r.copies for r in copies(docs).collect() if r.doc_id != 1002}
     found = mix(docs)
     assert found.columns == docs.columns
-    counts = {r.doc_id: r["count"] for r in found.where("doc_id <> 1002").groupBy("doc_id").count().collect()}
-    assert counts == {k: v for k, v in taken.items() if v}
+    assert found.exceptAll(docs.unionByName(docs)).count() == 0
+
+
+def test_targets_hold_whatever_the_ids(docs):
+    """Half the rows lose their id and others share one."""
+    size = word_count(F.col("text"))
+    blurred = docs.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id") % 40))
+    taken = {r.source: r.n for r in mix(blurred).groupBy("source").agg(F.sum(size).alias("n")).collect()}
+    targets = copies(docs).select("source", "target").distinct().collect()
+    assert len(targets) == 7
+    for r in targets:
+        assert abs(taken.get(r.source, 0) - r.target) <= 400
 
 
 def test_word_count(spark):
