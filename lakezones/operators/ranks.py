@@ -1,4 +1,4 @@
-"""Gapless numbering of rows within groups of any size."""
+"""Gapless numbering and running sums of rows within groups of any size."""
 
 from __future__ import annotations
 
@@ -32,3 +32,24 @@ def numbered(df: DataFrame, group: str, order: list, name: str) -> DataFrame:
         .withColumn(name, F.col("_start") + F.row_number().over(within) - 1)
         .drop("_range", "_start")
     )
+
+
+def running_total(df: DataFrame, group: str, order: list, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the row and all before it in its group, by ``order``.
+
+    Groups of any size spread over tasks as in ``numbered``; ``group`` and
+    ``order`` together must tell rows apart.
+    """
+    ranges = stored(df.repartitionByRange(F.col(group), *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranges.groupBy(group, "_range")
+        .agg(F.sum(value).alias("_sum"))
+        .select(group, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    )
+    within = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranges.join(starts, [group, "_range"])
+        .withColumn(name, F.col("_start") + F.sum(value).over(within))
+        .drop("_range", "_start")
+    )
