@@ -29,3 +29,12 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end) / F.lit(3600.0)
+
+
+def as_instant(col: Column | str) -> Column:
+    """A zone-less timestamp as a point in time, read as UTC whatever the session's time zone.
+
+    Spark takes only points in time as the event time of a stream.
+    """
+    passed = _c(col) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(passed.cast("interval second").cast("decimal(18,6)"))

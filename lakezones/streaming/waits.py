@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from lakezones.functions.time import as_instant
 from lakezones.session import ship_package
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -60,23 +61,24 @@ def match_deliveries(orders: DataFrame, reviews: DataFrame, days: int = 5, repor
     deliveries = (
         orders.where((F.col("order_status") == "delivered") & delivered_at.isNotNull())
         .where(F.col("ingested_at") <= delivered_at + F.expr(f"INTERVAL {24 * report_days} HOURS"))
-        .select("order_id", delivered_at.alias("delivered_at"))
+        .select("order_id", delivered_at.alias("delivered_at"), as_instant(delivered_at).alias("delivered"))
         # A second more than rows can be late: those at the watermark itself are dropped.
-        .withWatermark("delivered_at", f"{24 * report_days * 3600 + 1} seconds")
-        .dropDuplicates(["order_id", "delivered_at"])
+        .withWatermark("delivered", f"{24 * report_days * 3600 + 1} seconds")
+        .dropDuplicates(["order_id", "delivered"])
     )
     written = (
-        reviews.select(F.col("order_id").alias("reviewed"), "review_id", "review_score", "review_creation_date")
-        .withWatermark("review_creation_date", "1 second")
-        .dropDuplicates(["reviewed", "review_id", "review_creation_date"])
+        reviews.withColumn("created", as_instant("review_creation_date"))
+        .select(F.col("order_id").alias("reviewed"), "review_id", "review_score", "review_creation_date", "created")
+        .withWatermark("created", "1 second")
+        .dropDuplicates(["reviewed", "review_id", "created"])
     )
     later = F.datediff("review_creation_date", "delivered_at")
     # The plain bounds follow from the days; Spark reads from them how long to keep state.
     belongs = (
         (F.col("order_id") == F.col("reviewed"))
         & later.between(0, days)
-        & (F.col("review_creation_date") >= F.col("delivered_at") - F.expr("INTERVAL 24 HOURS"))
-        & (F.col("review_creation_date") <= F.col("delivered_at") + F.expr(f"INTERVAL {24 * (days + 1)} HOURS"))
+        & (F.col("created") >= F.col("delivered") - F.expr("INTERVAL 24 HOURS"))
+        & (F.col("created") <= F.col("delivered") + F.expr(f"INTERVAL {24 * (days + 1)} HOURS"))
     )
     return (
         deliveries.join(written, belongs, "left_outer")
@@ -108,7 +110,7 @@ class StalledOrders(StatefulProcessor):
             "newest", "order_status string, updated_at timestamp_ntz, alert_at timestamp_ntz"
         )
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values) -> Iterator[Row]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         before = status, updated_at, alert_at = self.newest.get() or (None, None, None)
         for row in sorted(rows, key=lambda r: (r.ingested_at, r.updated_at)):
             # The row may be the first to show that the alert's time has passed.
@@ -125,7 +127,7 @@ class StalledOrders(StatefulProcessor):
                 self.handle.registerTimer(_millis(alert_at) + 1)
             self.newest.update((status, updated_at, alert_at))
 
-    def handleExpiredTimer(self, key: tuple, timer_values, expired) -> Iterator[Row]:
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
         status, updated_at, alert_at = self.newest.get()
         if alert_at:
             self.newest.update((status, updated_at, None))
@@ -153,9 +155,9 @@ def stalled_orders_stream(
     spark = orders.sparkSession
     ship_package(spark)
     alerts = (
-        orders.select("order_id", "order_status", "updated_at", "ingested_at")
+        orders.select("order_id", "order_status", "updated_at", "ingested_at", as_instant("ingested_at").alias("clock"))
         # Rows at the watermark are late; those of the moment last seen aren't.
-        .withWatermark("ingested_at", "1 millisecond")
+        .withWatermark("clock", "1 millisecond")
         .groupBy("order_id")
         .transformWithState(StalledOrders(dt.timedelta(days=days)), ALERTS, "Append", "EventTime")
     )
