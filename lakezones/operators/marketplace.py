@@ -111,3 +111,10 @@ def person_orders(purchase_orders: DataFrame, customers: DataFrame) -> DataFrame
     return order_customers(purchase_orders).join(people, "customer_id").select(
         "customer_unique_id", "order_id"
     ).distinct()
+
+
+def customer_people(customers: DataFrame) -> DataFrame:
+    """(customer_id, buyer, state): one row per account, with the smallest person and cleaned state of its rows."""
+    return customers.groupBy("customer_id").agg(
+        F.min("customer_unique_id").alias("buyer"), F.min(clean_state("customer_state")).alias("state")
+    )
