@@ -5,18 +5,26 @@ load makes of them, so the load then rebuilds what changed.  Whom to erase is
 decided once and stored, and each landing dataset is replaced from a stored
 copy, so a run stopped at any point can be repeated: it goes on with the same
 people and loses no row.  Repeat a stopped run before new files land.
+
+In a lake that is loaded file by file, the loaded tables take over the cleaned
+landing files instead of being rebuilt.  Hashes of the erased accounts and orders
+are kept, so that rows of theirs that arrive later are erased as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones import catalog
+from lakezones.config import SCHEMAS, parse_schema
 from lakezones.operators import marketplace as M
-from lakezones.plans.lake import Lake, read_landing, read_manifest, run_lake, write_manifest
+from lakezones.plans import increment
+from lakezones.plans.lake import FREE_TEXT_DATASETS, Lake, read_landing, read_manifest, run_lake, write_manifest
+from lakezones.sources.csv import read_csv
 from lakezones.sources.sinks import write_csv, write_parquet
 
 # The column by which each dataset's rows belong to a person or to a person's order.
@@ -28,6 +36,7 @@ PERSONAL_DATASETS = {
     "order_reviews": "order_id",
     "review_followups": "order_id",
 }
+LATE_KEYS = ("customer_id", "order_id")
 STEP = "erasure"
 DECIDED, ERASED, STAGED, DONE = "decided", "erased", "staged", "done"
 
@@ -76,6 +85,8 @@ def _decide(spark: SparkSession, lake: Lake, days: int) -> None:
     people = _erased(spark, lake, "customer_unique_id")
     theirs = M.person_orders(orders, customers).join(people, "customer_unique_id", "left_semi")
     write_parquet(theirs.select("order_id").distinct(), _erased_path(lake, "order_id"), sources=paths)
+    accounts = customers.join(people, "customer_unique_id", "left_semi").select("customer_id").distinct()
+    write_parquet(accounts, _erased_path(lake, "customer_id"), sources=paths)
 
     def count(name: str, key: str) -> DataFrame:
         marked = landing[name].select(key).join(_erased(spark, lake, key).withColumn("hit", F.lit(1)), key, "left")
@@ -101,18 +112,59 @@ def _empty(spark: SparkSession, path: str) -> None:
     write_parquet(nothing, path, sources=())
 
 
-def _clean_landing(spark: SparkSession, lake: Lake, name: str, key: str) -> None:
-    """Replace a landing dataset by its rows that stay, by way of a stored copy of them."""
-    step, kept = f"{STEP}-{name}", lake.state_path(f"{STEP}-kept-{name}")
+def loaded_by_file(spark: SparkSession, lake: Lake, name: str) -> bool:
+    """Whether a dataset's processing table is loaded file by file."""
+    return increment.current_ledger(spark, lake.processing(name))[0] > 0
+
+
+def _clean_landing(spark: SparkSession, lake: Lake, name: str, staying: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a landing dataset by its ``staying`` rows, by way of a stored copy of them."""
+    step = f"{STEP}-{name}"
+    kept, files = lake.state_path(f"{STEP}-kept-{name}"), lake.state_path(f"{STEP}-departed-{name}")
     if read_manifest(spark, lake, step) != STAGED:
-        rows = read_landing(spark, lake, name).join(_erased(spark, lake, key), key, "left_anti")
-        write_parquet(rows, kept, sources=[lake.landing(name)])
+        write_parquet(staying(read_landing(spark, lake, name)), kept, sources=[lake.landing(name)])
+        departed = increment.departed_files(spark, lake.landing(name), lake.processing(name))
+        write_parquet(departed.coalesce(1), files, sources=[lake.landing(name)])
         write_manifest(spark, lake, step, STAGED)
     write_csv(spark.read.parquet(kept), lake.landing(name), sources=[kept])
+    if loaded_by_file(spark, lake, name):
+        departed, free_text = spark.read.parquet(files), name in FREE_TEXT_DATASETS
+        schema = parse_schema(SCHEMAS[name])
+        increment.reload_rewritten(spark, lake.landing(name), lake.processing(name), schema, departed, staying, free_text)
     write_manifest(spark, lake, step, DONE)
     _empty(spark, kept)
 
 
+def _remember(spark: SparkSession, lake: Lake) -> None:
+    """Keep hashes of the erased orders, and of the accounts that made them, for rows that arrive later."""
+    for key in LATE_KEYS:
+        hashes = _erased(spark, lake, key).select(F.sha2(key, 256).alias("hash"))
+        hashes.write.mode("append").parquet(lake.state_path(f"{STEP}-late-{key}"))
+
+
+def erase_late_arrivals(spark: SparkSession, lake: Lake, name: str) -> None:
+    """Clean a landing dataset whose new files hold rows of erased accounts or orders.
+
+    That loads its new files as well.  A stopped run is gone on with.
+    """
+    key = "customer_id" if name == "customers" else PERSONAL_DATASETS.get(name)
+    if key is None or read_manifest(spark, lake, STEP) != DONE:
+        return
+    hashes = spark.read.parquet(lake.state_path(f"{STEP}-late-{key}")).distinct()
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(hashes, F.sha2(F.col(key), 256) == F.col("hash"), how)
+
+    if read_manifest(spark, lake, f"{STEP}-{name}") != STAGED:
+        ledger = increment.current_ledger(spark, lake.processing(name))[1]
+        paths = [f["path"] for f in increment.new_files(spark, lake.landing(name), ledger)]
+        free_text, schema = name in FREE_TEXT_DATASETS, parse_schema(SCHEMAS[name])
+        arrived = read_csv(spark, paths, schema, multi_line=free_text, mode="FAILFAST") if paths else None
+        if arrived is None or joined(arrived, "left_semi").isEmpty():
+            return
+    _clean_landing(spark, lake, name, lambda rows: joined(rows, "left_anti"))
+
+
 def erase_inactive_people(spark: SparkSession, lake: Lake, days: int = 730) -> DataFrame:
     """Erase inactive people's rows, and all rows of their orders, from every zone.
 
@@ -127,13 +179,17 @@ def erase_inactive_people(spark: SparkSession, lake: Lake, days: int = 730) -> D
     if state != ERASED:
         hit = [r["dataset"] for r in report.where("n_erased > 0").collect()]  # one row per dataset
         for name in hit:
-            _clean_landing(spark, lake, name, PERSONAL_DATASETS[name])
-        if hit:
+            key = PERSONAL_DATASETS[name]
+            erased = _erased(spark, lake, key)
+            _clean_landing(spark, lake, name, lambda rows, key=key, erased=erased: rows.join(erased, key, "left_anti").select(*rows.columns))
+        rebuilt = [name for name in hit if not loaded_by_file(spark, lake, name)]
+        if rebuilt:
             run_lake(spark, lake, resume=True)
-        for name in hit:
+        for name in rebuilt:
             catalog.refresh_table(spark, lake.database, name)
         write_manifest(spark, lake, STEP, ERASED)
-    for key in sorted(set(PERSONAL_DATASETS.values())):
+    _remember(spark, lake)
+    for key in sorted({*PERSONAL_DATASETS.values(), *LATE_KEYS}):
         _empty(spark, _erased_path(lake, key))
     write_manifest(spark, lake, STEP, DONE)
     return report

@@ -6,11 +6,16 @@ rows count.  Readers follow the newest ledger.  So a corrected file replaces the
 rows it brought before, and a run stopped at any point leaves no trace: its
 rows are in no ledger, and the next run loads the same files again.  One writer
 loads a table at a time.
+
+Data folders belong to a generation.  Compaction, and a reload after landing
+files were rewritten, put all rows that count into a new generation, publish its
+ledger and then empty the older ones, so nothing that was dropped stays in a file.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakezones.sources.csv import read_csv
+from lakezones.sources.sinks import write_parquet
 
 FILE = "_file"
 LOAD = "_load"
@@ -52,6 +58,36 @@ def _digests(rows: DataFrame) -> DataFrame:
     return rows.groupBy(FILE).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row_hash).alias("digest"))
 
 
+def _generation(ledger: DataFrame) -> int:
+    """The generation that new data belongs to."""
+    return int(ledger.agg(F.coalesce(F.max(F.substring_index(LOAD, "/", 1).cast("int")), F.lit(0))).first()[0])
+
+
+def _reader(spark: SparkSession, schema: T.StructType, multi_line: bool):
+    def read(paths: list[str]) -> DataFrame:
+        rows = read_csv(spark, paths, schema, multi_line=multi_line, mode="FAILFAST")
+        return rows.select("*", F.col("_metadata.file_name").alias(FILE))
+
+    return read
+
+
+def _write_load(table_path: str, rows: DataFrame, files: DataFrame, generation: int) -> tuple[DataFrame, str]:
+    """Store rows of ``files`` (name, length, modified) as a load of their own; returns its part of a ledger and name."""
+    name = uuid.uuid4().hex
+    load = f"{generation}/{name}"
+    rows.withColumn(LOAD, F.lit(load)).write.parquet(f"{table_path}/data/{load}")
+    digests = _digests(rows.sparkSession.read.parquet(f"{table_path}/data/{load}"))
+    loaded = files.join(digests, FILE, "left").select(
+        FILE, "length", "modified", F.lit(load).alias(LOAD), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "digest"
+    )
+    return loaded, name
+
+
+def _publish(table_path: str, ledger: DataFrame, number: int, name: str) -> None:
+    """Make ``ledger`` the newest.  A single file appears whole when its write is committed."""
+    ledger.coalesce(1).write.parquet(f"{table_path}/ledger/{number:012d}-{name}")
+
+
 def load_new_files(
     spark: SparkSession, landing_path: str, table_path: str, schema: T.StructType, multi_line: bool = False
 ) -> list[str]:
@@ -61,18 +97,9 @@ def load_new_files(
     again with the same rows.  Files that have left the landing folder keep
     their rows.  A malformed line or a wrong header fails the run.
     """
-
-    def read(paths: list[str]) -> DataFrame:
-        rows = read_csv(spark, paths, schema, multi_line=multi_line, mode="FAILFAST")
-        return rows.select("*", F.col("_metadata.file_name").alias(FILE))
-
+    read = _reader(spark, schema, multi_line)
     number, ledger = current_ledger(spark, table_path)
-    before = ledger.select(FILE, F.struct("length", "modified", "n_rows", "digest").alias("old"))
-    listed = landing_files(spark, landing_path).join(before, FILE, "left")
-    same_length = F.coalesce(F.col("old.length") == F.col("length"), F.lit(False))
-    touched = listed.where(~same_length | (F.col("old.modified") != F.col("modified")))
-    # Only names of files to be read, which Spark needs on the driver anyway.
-    arrived = touched.select(FILE, "path", "length", "modified", same_length.alias("check"), "old").collect()
+    arrived = new_files(spark, landing_path, ledger)
     again = [f for f in arrived if f["check"]]
     if again:
         found = {r[FILE]: (r["n_rows"], r["digest"]) for r in _digests(read([f["path"] for f in again])).collect()}
@@ -81,26 +108,99 @@ def load_new_files(
     if not arrived:
         return []
 
-    load = uuid.uuid4().hex
-    data = f"{table_path}/data/{load}"
-    read([f["path"] for f in arrived]).withColumn(LOAD, F.lit(load)).write.parquet(data)
     files = spark.createDataFrame(
         [(f[FILE], f["length"], f["modified"]) for f in arrived], f"{FILE} string, length long, modified timestamp"
     )
-    loaded = files.join(_digests(spark.read.parquet(data)), FILE, "left").select(
-        FILE, "length", "modified", F.lit(load).alias(LOAD), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "digest"
-    )
-    following = ledger.join(files, FILE, "left_anti").unionByName(loaded)
-    # A single file appears whole when its write is committed.
-    following.coalesce(1).write.parquet(f"{table_path}/ledger/{number + 1:012d}-{load}")
+    loaded, name = _write_load(table_path, read([f["path"] for f in arrived]), files, _generation(ledger))
+    _publish(table_path, ledger.join(files, FILE, "left_anti").unionByName(loaded), number + 1, name)
     return sorted(f[FILE] for f in arrived)
 
 
-def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows that the newest ledger counts, without the columns that tell where they came from."""
-    _, ledger = current_ledger(spark, table_path)
+def new_files(spark: SparkSession, landing_path: str, ledger: DataFrame) -> list:
+    """The landing files that ``ledger`` doesn't know as they are: name, path, length, modified, check, old.
+
+    ``check`` marks those as long as the loaded file ``old``, which may hold the same rows.
+    """
+    before = ledger.select(FILE, F.struct("length", "modified", "n_rows", "digest").alias("old"))
+    listed = landing_files(spark, landing_path).join(before, FILE, "left")
+    same_length = F.coalesce(F.col("old.length") == F.col("length"), F.lit(False))
+    touched = listed.where(~same_length | (F.col("old.modified") != F.col("modified")))
+    # Only names of files to be read, which Spark needs on the driver anyway.
+    return touched.select(FILE, "path", "length", "modified", same_length.alias("check"), "old").collect()
+
+
+def _live_rows(spark: SparkSession, table_path: str, ledger: DataFrame) -> DataFrame | None:
+    """The rows that ``ledger`` counts, with the file each came from; None if it names no load."""
     loads = [r[0] for r in ledger.select(LOAD).distinct().collect()]
     if not loads:
-        raise ValueError(f"nothing has been loaded into {table_path}")
+        return None
     rows = spark.read.parquet(*[f"{table_path}/data/{load}" for load in loads])
-    return rows.join(ledger.select(FILE, LOAD), [FILE, LOAD], "left_semi").drop(FILE, LOAD)
+    return rows.join(ledger.select(FILE, LOAD), [FILE, LOAD], "left_semi").drop(LOAD)
+
+
+def _replace_generation(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame) -> None:
+    """Publish ``rows`` of ``files`` as all that the table holds, in files of a good size, and empty older data."""
+    number, ledger = current_ledger(spark, table_path)
+    generation = _generation(ledger) + 1
+    loaded, name = _write_load(table_path, rows.hint("rebalance"), files, generation)
+    _publish(table_path, loaded, number + 1, name)
+    _empty_before(spark, table_path, generation)
+
+
+def _empty_before(spark: SparkSession, table_path: str, generation: int) -> None:
+    """Leave older generations without rows, also those that a stopped run has left behind."""
+    for old in range(generation):
+        path = f"{table_path}/data/{old}"
+        try:
+            rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            continue
+        if not rows.isEmpty():
+            write_parquet(spark.createDataFrame([], rows.schema), path, sources=())
+
+
+def compact(spark: SparkSession, table_path: str) -> None:
+    """Merge the data of all loads into few files, with the same rows; what no ledger counts any more goes."""
+    _, ledger = current_ledger(spark, table_path)
+    if (rows := _live_rows(spark, table_path, ledger)) is not None:
+        _replace_generation(spark, table_path, rows, ledger.select(FILE, "length", "modified"))
+
+
+def departed_files(spark: SparkSession, landing_path: str, table_path: str) -> DataFrame:
+    """The names of loaded files that have left the landing folder."""
+    _, ledger = current_ledger(spark, table_path)
+    return ledger.select(FILE).join(landing_files(spark, landing_path), FILE, "left_anti")
+
+
+def reload_rewritten(
+    spark: SparkSession,
+    landing_path: str,
+    table_path: str,
+    schema: T.StructType,
+    departed: DataFrame,
+    staying: Callable[[DataFrame], DataFrame],
+    multi_line: bool = False,
+) -> None:
+    """Take over a landing folder whose files were rewritten under new names.
+
+    The new files stand for all loaded ones but the ``departed``, which had left
+    the folder before that; of their rows, the ``staying`` ones are kept.
+    """
+    _, ledger = current_ledger(spark, table_path)
+    listed = landing_files(spark, landing_path)
+    gone = ledger.join(departed, FILE, "left_semi").join(listed, FILE, "left_anti")
+    files = listed.select(FILE, "length", "modified").unionByName(gone.select(FILE, "length", "modified"))
+    rows = _reader(spark, schema, multi_line)([r["path"] for r in listed.select("path").collect()])
+    if (others := _live_rows(spark, table_path, gone)) is not None:
+        rows = rows.unionByName(staying(others))
+    _replace_generation(spark, table_path, rows, files)
+
+
+def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that the newest ledger counts, without the columns that tell where they came from."""
+    rows = _live_rows(spark, table_path, current_ledger(spark, table_path)[1])
+    if rows is None:
+        raise ValueError(f"nothing has been loaded into {table_path}")
+    return rows.drop(FILE)
