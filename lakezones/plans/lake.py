@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,35 +154,41 @@ def convert_dataset(
     resume: bool = False,
     fingerprint: str | None = None,
     schema: T.StructType | None = None,
+    counted: dict[str, int] | None = None,
 ) -> str:
     """Landing CSV to processing Parquet, rows and values unchanged.
 
     Returns the input fingerprint.  With ``resume`` a dataset already
-    converted from the same landing files is left as it is.
+    converted from the same landing files is left as it is.  ``counted``
+    takes the number of landing rows, which are counted as they are written.
     """
     fingerprint = fingerprint or landing_fingerprints(spark, lake)[dataset]
     step = f"convert-{dataset}"
     if not _step_done(spark, lake, step, fingerprint, resume, lake.processing(dataset)):
         write_manifest(spark, lake, step, UNFINISHED)
-        df = read_landing(spark, lake, dataset, schema)
+        seen = Observation()
+        df = read_landing(spark, lake, dataset, schema).observe(seen, F.count(F.lit(1)).alias("n_rows"))
         write_parquet(df, lake.processing(dataset), sources=[lake.landing(dataset)])
+        if counted is not None:
+            counted[dataset] = seen.get["n_rows"]
         _refresh_tables_over(spark, lake.database, f"{dataset}{PROCESSING_SUFFIX}")
         write_manifest(spark, lake, step, fingerprint)
     return fingerprint
 
 
 def convert_all(
-    spark: SparkSession, lake: Lake, resume: bool = False, parallel: int = 4
+    spark: SparkSession, lake: Lake, resume: bool = False, parallel: int = 4, counted: dict[str, int] | None = None
 ) -> tuple[dict[str, str], dict[str, T.StructType]]:
     """Convert every landing dataset; returns their fingerprints and schemas.
 
     Datasets are independent, so up to ``parallel`` of them are converted at
     once: their Spark jobs run side by side on the cluster instead of each
-    small dataset leaving most executors idle.
+    small dataset leaving most executors idle.  ``counted`` takes the landing
+    rows of each converted dataset.
     """
     fingerprints = landing_fingerprints(spark, lake)
     schemas = dict(zip(lake.datasets, _each(parallel, lambda d: dataset_schema(spark, lake, d), lake.datasets)))
-    _each(parallel, lambda d: convert_dataset(spark, lake, d, resume, fingerprints[d], schemas[d]), lake.datasets)
+    _each(parallel, lambda d: convert_dataset(spark, lake, d, resume, fingerprints[d], schemas[d], counted), lake.datasets)
     return fingerprints, schemas
 
 
@@ -202,23 +208,20 @@ def _refresh_tables_over(spark: SparkSession, database: str, table: str) -> None
 def convert_landing(spark: SparkSession, lake: Lake, resume: bool = False) -> DataFrame:
     """Convert every landing dataset and report rows on both sides.
 
-    One row per dataset: landing_rows counted from the CSV, processing_rows
-    from the written Parquet, n_columns of the written dataset.
+    One row per dataset: landing_rows counted while they were converted,
+    processing_rows from the written Parquet, n_columns of the written dataset.
     """
+    counted: dict[str, int] = {}
+    _, schemas = convert_all(spark, lake, resume, counted=counted)
     reports = []
-    fingerprints = landing_fingerprints(spark, lake)
     for dataset in lake.datasets:
-        schema = dataset_schema(spark, lake, dataset)
-        convert_dataset(spark, lake, dataset, resume, fingerprints[dataset], schema)
-        landing = read_landing(spark, lake, dataset, schema).select(F.lit(1).alias("l"), F.lit(0).alias("p"))
         processed = spark.read.parquet(lake.processing(dataset))
-        both = landing.unionByName(processed.select(F.lit(0).alias("l"), F.lit(1).alias("p")))
+        if dataset not in counted:  # left as it was by a resumed run
+            counted[dataset] = read_landing(spark, lake, dataset, schemas[dataset]).count()
         reports.append(
-            both.agg(
-                F.sum("l").cast("bigint").alias("landing_rows"), F.sum("p").cast("bigint").alias("processing_rows")
-            ).select(
+            processed.agg(F.count(F.lit(1)).alias("processing_rows")).select(
                 F.lit(dataset).alias("dataset"),
-                "landing_rows",
+                F.lit(counted[dataset]).cast("bigint").alias("landing_rows"),
                 "processing_rows",
                 F.lit(len(processed.columns)).cast("int").alias("n_columns"),
             )
