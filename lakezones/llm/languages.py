@@ -257,9 +257,10 @@ def fit_documents(docs: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CH
     shares = known.groupBy("lang").agg((F.lit(2.0 * rows + 100) / F.count(F.lit(1))).alias("share"))
     picked = Window.partitionBy("lang").orderBy("at", "text")
     sample = (
-        known.select("lang", place.alias("at"), _sampled(F.col("text"), chars).alias("text"))
+        known.select("lang", place.alias("at"), "text")
         .join(F.broadcast(shares), "lang")
         .where(F.col("at") <= F.col("share"))
+        .withColumn("text", _sampled(F.col("text"), chars))
         .withColumn("place", F.row_number().over(picked))
         .where(F.col("place") <= rows)
         .select("lang", "text")
