@@ -1,8 +1,9 @@
-"""Connected components of an undirected graph by alternating star operations.
+"""Connected components and influence in undirected graphs.
 
-Every round hangs the neighbours of a node under the smallest node among them,
-first the larger neighbours, then the smaller ones.  The edge set never grows,
-and after a few rounds each component is a star around its smallest node.  A
+Components are found by alternating star operations.  Every round hangs the
+neighbours of a node under the smallest node among them, first the larger
+neighbours, then the smaller ones.  The edge set never grows, and after a few
+rounds each component is a star around its smallest node.  A
 hub costs no task more than its share: rounds are joins, whose hot keys
 adaptive execution splits, and minimum aggregations, which combine map-side.
 """
@@ -12,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakezones.session import ensure_checkpoint_dir
+from lakezones.session import ensure_checkpoint_dir, stored
+
+ROUNDS = 5
 
 
 def _under_smallest(edges: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
@@ -51,3 +54,42 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src"
         .groupBy(F.col("u").alias("node"))
         .agg(F.min("v").alias("component"))
     )
+
+
+def weighted_rank(
+    edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85, tolerance: float = 5e-4
+) -> DataFrame:
+    """(node, rank): the influence of every node of an undirected graph; ranks add up to 1.
+
+    A node passes ``damping`` of its rank on to its neighbours, by the weight of
+    the edges, and the rest is shared out evenly.  What is iterated is the rank
+    per unit of weight, which a round replaces by an average over neighbours.
+    So the largest change shrinks by ``damping`` each round, and the rounds end
+    when no rank can be off by more than the share ``tolerance``.
+
+    A job runs ROUNDS of them and stores one row per node.  Edges are given once,
+    with positive weights and two different ends.
+    """
+    both = edges.select(F.col(src).alias("node"), F.col(dst).alias("of"), F.col(weight).alias("weight"))
+    both = stored(both.unionByName(both.select(F.col("of").alias("node"), F.col("node").alias("of"), "weight")), "edges")
+    totals = stored(both.groupBy("node").agg(F.sum("weight").alias("total")), "totals")
+    n, whole = totals.agg(F.count(F.lit(1)), F.sum("total")).first()
+    if not n:
+        return totals.select("node", F.lit(0.0).alias("rank"))
+    ranks = totals.select("node", "total", F.lit(1.0 / float(whole)).alias("each"))
+    left = damping**ROUNDS / (1 - damping**ROUNDS)
+    while True:
+        following = ranks
+        for _ in range(ROUNDS):
+            passed = both.join(following.select(F.col("node").alias("of"), "each"), "of")
+            sums = passed.groupBy("node").agg(F.sum(F.col("each") * F.col("weight")).alias("passed"))
+            each = ((1 - damping) / n + damping * F.col("passed")) / F.col("total")
+            following = totals.join(sums, "node").select("node", "total", each.alias("each"))
+        following = stored(following, "ranks")
+        change = following.join(ranks.select("node", F.col("each").alias("before")), "node").agg(
+            F.max(F.abs(F.col("each") - F.col("before"))), F.min("each")
+        )
+        largest, smallest = change.first()
+        ranks = following
+        if largest * left <= tolerance * smallest:
+            return ranks.select("node", (F.col("each") * F.col("total")).alias("rank"))
