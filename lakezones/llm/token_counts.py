@@ -136,6 +136,7 @@ class TokenTree:
 
 
 STATE = "doc_id long, leaves array<string>, leaf_tokens array<int>, n_tokens long, encoded_chars long"
+EDITED = f"{STATE}, tokens_before long"
 
 
 def _rows(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -181,22 +182,23 @@ def apply_edits(states: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     ``states`` has the columns of ``count_tokens`` and ``edits``, an array of
     (start, removed, inserted) in the order they were made, each placed in the
     text as the one before left it.  ``encoded_chars`` is what the edits made
-    it encode again.  Null edits are none.
+    it encode again, ``tokens_before`` the count without them.  Null edits are none.
     """
     ship_package(states.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    schema = to_arrow_schema(StructType.fromDDL(STATE))
+    schema = to_arrow_schema(StructType.fromDDL(EDITED))
 
     def edited(row: dict, encoding: tiktoken.Encoding) -> tuple:
         tree = TokenTree(row["leaves"] or [], row["leaf_tokens"] or [])
+        before = tree.tokens[1]
         encoded = sum(
             tree.edit(e["start"] or 0, e["removed"] or 0, e["inserted"] or "", encoding) for e in row["edits"] or []
         )
-        return _state(row["doc_id"], tree, encoded)
+        return *_state(row["doc_id"], tree, encoded), before
 
     def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(path)
         for batch in batches:
             yield from _rows((edited(row, encoding) for row in batch.to_pylist()), schema)
 
-    return states.select("doc_id", "leaves", "leaf_tokens", "edits").mapInArrow(updated, STATE)
+    return states.select("doc_id", "leaves", "leaf_tokens", "edits").mapInArrow(updated, EDITED)

@@ -48,6 +48,14 @@ def test_only_touched_leaves_are_encoded_again(spark, encoding):
     edits = "array(named_struct('start', 70000, 'removed', 4, 'inserted', 'new'), named_struct('start', 0, 'removed', 0, 'inserted', cast(null as string)))"
     found = {r.doc_id: r for r in apply_edits(counted.selectExpr("*", f"{edits} edits")).collect()}
     assert found[1].n_tokens == len(encoding.encode_ordinary(text[:70000] + "new" + text[70004:]))
+    assert found[1].tokens_before == len(encoding.encode_ordinary(text))
     assert found[1].encoded_chars < 5000
     assert found[2].n_tokens == found[3].n_tokens == 1
     assert count_tokens(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_without_blanks_are_cut_too(encoding):
+    text = "北京大学在北京，东京大学在东京。" * 3000
+    tree = TokenTree.of(text, encoding)
+    assert tree.edit(20000, 1, "京", encoding) < 2000
+    assert tree.tokens[1] == len(encoding.encode_ordinary("".join(tree.texts)))
