@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakezones import catalog
 from lakezones.functions.text import clean_state
 from lakezones.operators import marketplace as M
-from lakezones.session import fresh_dir, read_table, table_path, unique_name
+from lakezones.session import read_table, shared_root, table_path
 from lakezones.sources.sinks import write_parquet
 
 SOURCES = ("order_items", "purchase_orders", "customers", "sellers", "products", "category_translation")
@@ -137,7 +137,7 @@ def sales_lines(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     )
 
 
-def sales_mart(spark: SparkSession, source_root: str) -> DataFrame:
-    """Build the mart from the raw tables and return its order lines."""
-    folder = f"{fresh_dir(spark, 'mart')}/curated"
-    return sales_lines(spark, build_sales_mart(spark, source_root, folder, unique_name("mart")))
+def sales_mart(spark: SparkSession, source_root: str, database: str = "lake") -> DataFrame:
+    """Build the mart from the raw tables, in place of an earlier one, and return its order lines."""
+    folder = f"{shared_root(spark)}/lakezones/curated/{database}-mart"
+    return sales_lines(spark, build_sales_mart(spark, source_root, folder, database))
