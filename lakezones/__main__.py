@@ -18,10 +18,28 @@ import inspect
 from pyspark.sql import SparkSession
 
 from lakezones.config import Zones
-from lakezones.plans import approx, customers, geo, graph, lake, models, orders, payments, quality, reviews, sales
+from lakezones.plans import (
+    approx,
+    cube,
+    customers,
+    geo,
+    graph,
+    lake,
+    models,
+    nearby,
+    orders,
+    overlap,
+    payments,
+    quality,
+    reviews,
+    sales,
+    timing,
+)
 from lakezones.sources.sinks import write_parquet
 
-_REPORT_MODULES = (approx, customers, geo, graph, models, orders, payments, quality, reviews, sales)
+_REPORT_MODULES = (
+    approx, cube, customers, geo, graph, models, nearby, orders, overlap, payments, quality, reviews, sales, timing,
+)
 
 
 def reports() -> dict:
