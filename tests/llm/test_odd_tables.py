@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakezones.llm import decontaminate, fingerprints, languages, lattice, licenses, mixing, pages, shards
+from lakezones.llm import decontaminate, fingerprints, languages, lattice, lexicon, licenses, mixing, pages, shards
 
 
 @pytest.mark.parametrize(
@@ -14,6 +14,7 @@ from lakezones.llm import decontaminate, fingerprints, languages, lattice, licen
         (licenses.document_licences, "documents"),
         (shards.document_shards, "documents"),
         (languages.document_languages, "documents"),
+        (lexicon.document_tokens, "documents"),
         (pages.page_main_text, "pages"),
     ],
 )
