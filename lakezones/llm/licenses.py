@@ -37,6 +37,20 @@ MORE_NOTICES = {
     "cc by nd": "cc-by-nd",
     "creative commons attribution": "cc-by",
     "all rights reserved": "all-rights-reserved",
+    "mit license": "mit",
+    "apache license 2": "apache-2",
+    "gplv2": "gpl-2",
+    "gplv3": "gpl-3",
+    "gpl v2": "gpl-2",
+    "gpl v3": "gpl-3",
+    "gpl version 2": "gpl-2",
+    "gpl version 3": "gpl-3",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "isc license": "isc",
+    "eclipse public license": "epl",
+    "boost software license": "bsl-1.0",
+    "free and unencumbered software released into the public domain": "unlicense",
 }
 TAG = "spdx license identifier"
 # Labels of the licences that identifiers name, by how the identifiers begin.

@@ -58,3 +58,18 @@ def test_identifier_tags_add_labels():
     text = "# SPDX-License-Identifier: (MIT OR GPL-3.0-only)\ncode\n// SPDX-License-Identifier: BSD-3-Clause"
     assert licenses.scan(text)[5:] == ("bsd,gpl-3,mit", 2 / 3)
     assert licenses.scan("SPDX-License-Identifier: GPL-2.0-only\nunder the MIT license")[4:] == ("mit", "gpl-2,mit", 0.0)
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Released as GPLv3.", "gpl-3"),
+        ("GPL v2 or the BSD 3-Clause License", "bsd,gpl-2"),
+        ("ISC License", "isc"),
+        ("Licensed under the Apache License 2.0", "apache-2"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("the limits of a license", ""),
+    ],
+)
+def test_usual_spellings(text, labels):
+    assert licenses.scan(text)[5] == labels
