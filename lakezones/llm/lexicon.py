@@ -14,21 +14,21 @@ import heapq
 import json
 import os
 import re
+import unicodedata
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from lakezones.llm.token_counts import PATTERN, leaves
+from lakezones.llm.token_counts import leaves
 from lakezones.session import read_table, sending_dir, ship_package, stored
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -36,27 +36,30 @@ MAX_WORDS = 1 << 17
 WORD_BYTES = 48
 STRETCH = 1 << 20
 HELD_WORDS = 1 << 18
-_WORDS = regex.compile(PATTERN)
+HELD_PIECES = 1 << 17
+NEVER = 1 << 40
+# Splits like the vocabulary's own splitter where no character of _unsure occurs.
+_WORDS = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# Words are merged in tables of these widths.
+WIDTHS = (8, 12, 18, 28, WORD_BYTES)
 
 
 @lru_cache(maxsize=1)
 def _unsure() -> re.Pattern:
-    """Characters on whose class two versions of Unicode may disagree, and all beyond the first plane."""
-    free = [c for c in range(0x10000) if not 0xD800 <= c < 0xE000 and not _assigned(chr(c))]
+    """Characters that ``_WORDS`` may not class as the vocabulary's splitter does, and all beyond the first plane.
+
+    These are numbers other than decimal digits, separators among the control
+    characters, and those that only some versions of Unicode define.
+    """
+    free = [c for c in range(0x10000) if unicodedata.category(chr(c)) in ("Cn", "Nl", "No") or 0x1C <= c < 0x20]
     edges = [free[0], *chain.from_iterable((a, b) for a, b in pairwise(free) if b > a + 1), free[-1]]
     ranges = "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(edges[::2], edges[1::2]))
     return re.compile(f"[{ranges}\U00010000-\U0010ffff]")
 
 
-def _assigned(character: str) -> bool:
-    import unicodedata
-
-    return unicodedata.category(character) != "Cn"
-
-
 def split_words(text: str) -> list[str]:
     """The words that byte pairs are merged within; joined, they are the text."""
-    if text.isascii() or not _unsure().search(text):
+    if not _unsure().search(text):
         return _WORDS.findall(text)
     splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
     return [text[i:j] for _, (i, j) in splitter.pre_tokenize_str(text)]
@@ -90,7 +93,9 @@ class Vocabulary:
         self.tokens |= {i: token.encode() for token, i in self.added.items()}
         longest = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest))})") if longest else None
-        self.unseen = lru_cache(maxsize=HELD_WORDS)(self.merge)
+        first, second, ranks, merged = np.array([(*p, *m) for p, m in self.merges.items()] or np.zeros((0, 4)), np.int64).T
+        order = np.argsort(first << 32 | second)
+        self._pairs, self._ranks, self._merged = (first << 32 | second)[order], ranks[order], merged[order]
 
     def merge(self, word: bytes) -> list[int]:
         """The token ids of one word: the pair that merges first, and of equals the leftmost, is merged next."""
@@ -115,9 +120,58 @@ class Vocabulary:
                 heapq.heappush(heap, (found[0], h, found[1]))
         return [i for i in ids if i >= 0]
 
+    def merge_all(self, words: list[bytes]) -> list[list[int]]:
+        """The token ids of each word, as ``merge`` gives them.  Short words are merged side by side."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        found: list[list[int]] = [[]] * len(words)
+        for place in np.flatnonzero(sizes > WORD_BYTES).tolist():
+            found[place] = self.merge(words[place])
+        for low, high in pairwise((0, *WIDTHS)):
+            places = np.flatnonzero((sizes > low) & (sizes <= high))
+            for place, ids in zip(places.tolist(), self._merged_table([words[i] for i in places.tolist()], high)):
+                found[place] = ids
+        return found
+
+    def _looked_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rank, merged id) of pairs; those that never merge have the rank NEVER."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == keys, self._ranks[at], NEVER), self._merged[at]
+
+    def _merged_table(self, words: list[bytes], width: int) -> list[list[int]]:
+        """The token ids of words of 1 to ``width`` bytes: in each step every word merges one pair."""
+        data = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in words), np.uint8).reshape(-1, width)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        columns = np.arange(width)
+        ids = np.where(columns < sizes[:, None], np.array(self.byte_ids, np.int64)[data], -1)
+        if len(self._pairs) and len(words):
+            ranks, merged = self._looked_up(ids[:, :-1], ids[:, 1:])
+            rows = np.arange(len(words))
+            table = ids
+            while True:
+                at = ranks.argmin(axis=1)
+                going = ranks[np.arange(len(at)), at] < NEVER
+                ids[rows[~going], : table.shape[1]] = table[~going]
+                rows, table, ranks, merged, at = rows[going], table[going], ranks[going], merged[going], at[going]
+                if not len(rows):
+                    break
+                every = np.arange(len(rows))
+                table[every, at] = merged[every, at]
+                # The second of the pair goes, and what follows moves up.
+                table[:, :-1] = np.where(columns[:-1] > at[:, None], table[:, 1:], table[:, :-1])
+                table[:, -1] = -1
+                ranks[:, :-1] = np.where(columns[:-2] > at[:, None], ranks[:, 1:], ranks[:, :-1])
+                merged[:, :-1] = np.where(columns[:-2] > at[:, None], merged[:, 1:], merged[:, :-1])
+                ranks[:, -1] = NEVER
+                for place in (np.maximum(at - 1, 0), at):
+                    pair = self._looked_up(table[every, place], table[every, place + 1])
+                    ranks[every, place], merged[every, place] = pair
+        ends = (ids >= 0).sum(axis=1).tolist()
+        return [row[:end] for row, end in zip(ids.tolist(), ends)]
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids.  Unknown ids have none; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(self.tokens.get(i, b"") for i in ids).decode("utf-8", "replace")
+        return b"".join(map(self.tokens.get, ids, repeat(b""))).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -156,8 +210,8 @@ def minimal_automaton(words: list[bytes]) -> list[tuple[bool, tuple[tuple[int, i
     return [*states, (final, tuple(arcs))]
 
 
-def write_lexicon(path: str, words: Iterable[str], merge) -> None:
-    """Compile ``words`` with the token ids that ``merge`` gives their bytes into the file ``path``."""
+def write_lexicon(path: str, words: Iterable[str], vocab: Vocabulary) -> None:
+    """Compile ``words`` with their token ids into the file ``path``."""
     entries = sorted({w.encode() for w in words})
     states = minimal_automaton(entries)
     below = []  # words that end at or after each state
@@ -168,7 +222,7 @@ def write_lexicon(path: str, words: Iterable[str], merge) -> None:
             arcs.append((state << 8 | byte, target, number))
             number += below[target]
         below.append(number)
-    ids = [merge(word) for word in entries]
+    ids = vocab.merge_all(entries)
     keys, targets, numbers = zip(*arcs) if arcs else ((), (), ())
     columns = {
         "keys": keys,
@@ -216,11 +270,6 @@ class Lexicon:
         return numbers
 
 
-@lru_cache(maxsize=2)
-def _lexicon(name: str) -> Lexicon:
-    return Lexicon(SparkFiles.get(name))
-
-
 def _pieces(text: str, vocab: Vocabulary) -> Iterator[list[str | int]]:
     """A text's words, in stretches of bounded length; added tokens are their ids."""
     parts = vocab.added_pattern.split(text) if vocab.added_pattern else [text]
@@ -231,33 +280,57 @@ def _pieces(text: str, vocab: Vocabulary) -> Iterator[list[str | int]]:
             yield from map(split_words, leaves(part, STRETCH))
 
 
-def _ids(pieces: list[str | int], vocab: Vocabulary, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of all pieces in order, and how many each has."""
-    places = {piece: place for place, piece in enumerate(dict.fromkeys(pieces))}
-    words = [piece.encode() if isinstance(piece, str) else b"" for piece in places]
-    numbers = lexicon.find(words)
-    starts, sizes = lexicon.starts[numbers], np.where(numbers < 0, 0, lexicon.starts[numbers + 1] - lexicon.starts[numbers])
-    merged, end = [], len(lexicon.ids)
-    distinct = list(places)
-    for place in np.flatnonzero(numbers < 0).tolist():
-        piece = distinct[place]
-        found = vocab.unseen(words[place]) if isinstance(piece, str) else [piece]
-        starts[place], sizes[place] = end, len(found)
-        end += len(found)
-        merged.extend(found)
-    pool = np.concatenate([lexicon.ids, np.array(merged, np.int64)])
-    order = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
-    counts = sizes[order]
-    shift = starts[order] - (np.cumsum(counts) - counts)
-    return pool[np.repeat(shift, counts) + np.arange(counts.sum())].astype(np.int32), counts
-
-
-def encode_texts(texts: Iterable[str | None], vocab: Vocabulary, lexicon: Lexicon) -> pa.ListArray:
+class Encoder:
+    """Finds the token ids of words, and remembers up to about HELD_WORDS words between calls."""
+
+    def __init__(self, vocab: Vocabulary, lexicon: Lexicon):
+        self.vocab, self.lexicon = vocab, lexicon
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: defaultdict[str | int, int] = defaultdict()
+        self._places.default_factory = self._places.__len__  # the next free number
+        self._starts = self._sizes = np.zeros(0, np.int64)
+        self._pool = self.lexicon.ids
+
+    def _learn(self, pieces: list[str | int]) -> None:
+        """Look up new pieces in the lexicon, and merge those that it doesn't hold."""
+        words = [piece.encode() if isinstance(piece, str) else b"" for piece in pieces]
+        numbers = self.lexicon.find(words)
+        starts = self.lexicon.starts[numbers]
+        sizes = self.lexicon.starts[numbers + 1] - starts
+        unseen = np.flatnonzero(numbers < 0)
+        merged = self.vocab.merge_all([words[place] for place in unseen.tolist()])
+        merged = [ids if isinstance(pieces[place], str) else [pieces[place]] for place, ids in zip(unseen.tolist(), merged)]
+        sizes[unseen] = list(map(len, merged))
+        starts[unseen] = len(self._pool) + np.cumsum(sizes[unseen]) - sizes[unseen]
+        self._starts, self._sizes = np.concatenate([self._starts, starts]), np.concatenate([self._sizes, sizes])
+        self._pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(merged), np.int64)])
+
+    def ids(self, pieces: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces in order, and how many each has.  Pieces are words, or ids of added tokens."""
+        if len(self._places) >= HELD_WORDS:
+            self._forget()
+        known = len(self._places)
+        order = np.fromiter(map(self._places.__getitem__, pieces), np.int64, len(pieces))
+        if len(self._places) > known:
+            self._learn(list(islice(self._places, known, None)))
+        counts = self._sizes[order]
+        shift = self._starts[order] - (np.cumsum(counts) - counts)
+        return self._pool[np.repeat(shift, counts) + np.arange(counts.sum())].astype(np.int32), counts
+
+
+@lru_cache(maxsize=2)
+def _encoder(path: str, name: str) -> Encoder:
+    return Encoder(vocabulary(path), Lexicon(SparkFiles.get(name)))
+
+
+def encode_texts(texts: Iterable[str | None], encoder: Encoder) -> pa.ListArray:
     """The token ids of each text; a null text is empty."""
     lengths, values, pieces, owners = [], [], [], []
 
     def flush() -> None:
-        ids, counts = _ids(pieces, vocab, lexicon)
+        ids, counts = encoder.ids(pieces)
         values.append(ids)
         ends = np.concatenate([[0], np.cumsum(counts)])
         at = 0
@@ -269,10 +342,10 @@ def encode_texts(texts: Iterable[str | None], vocab: Vocabulary, lexicon: Lexico
 
     for row, text in enumerate(texts):
         lengths.append(0)
-        for stretch in _pieces(text or "", vocab):
+        for stretch in _pieces(text or "", encoder.vocab):
             pieces.extend(stretch)
             owners.append((row, len(stretch)))
-            if len(pieces) >= HELD_WORDS:
+            if len(pieces) >= HELD_PIECES:
                 flush()
     flush()
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -329,7 +402,7 @@ def send_lexicon(spark: SparkSession, words: Iterable[str], tokenizer_dir: str |
     """Compile ``words`` and send the file to every executor; returns the name that ``encode`` takes."""
     name = f"lexicon-{uuid.uuid4().hex[:12]}.arrow"
     path = os.path.join(sending_dir(spark, "lexicon"), name)
-    write_lexicon(path, words, vocabulary(_path(tokenizer_dir)).merge)
+    write_lexicon(path, words, vocabulary(_path(tokenizer_dir)))
     spark.sparkContext.addFile(path)
     return name
 
@@ -348,7 +421,7 @@ def encode(docs: DataFrame, lexicon: str, tokenizer_dir: str | None = None) -> D
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = encode_texts(batch["text"].to_pylist(), vocabulary(path), _lexicon(lexicon))
+            ids = encode_texts(batch["text"].to_pylist(), _encoder(path, lexicon))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>")

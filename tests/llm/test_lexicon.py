@@ -29,13 +29,13 @@ WORDS = ["the", " the", " cat", " cats", " rats", "isn", "'t", " 北京", "\n\n"
 def parts(tmp_path_factory):
     path = str(tmp_path_factory.mktemp("lexicon") / "words.arrow")
     vocab = lexicon.vocabulary(PATH)
-    lexicon.write_lexicon(path, WORDS, vocab.merge)
+    lexicon.write_lexicon(path, WORDS, vocab)
     library = Tokenizer.from_file(PATH)
     return vocab, lexicon.Lexicon(path), library
 
 
 def encoded(texts, parts):
-    return lexicon.encode_texts(texts, parts[0], parts[1]).to_pylist()
+    return lexicon.encode_texts(texts, lexicon.Encoder(parts[0], parts[1])).to_pylist()
 
 
 def expected(texts, parts):
@@ -48,6 +48,18 @@ def test_odd_texts_match_the_library(parts):
         assert parts[0].decode(ids) == parts[2].decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_split_as_in_the_library(parts):
+    splitter = parts[2].pre_tokenizer
+    for code in (c for c in range(0x10000) if not 0xD800 <= c < 0xE000):
+        text = f"a{chr(code)}1{chr(code)} {chr(code)}."
+        assert lexicon.split_words(text) == [text[i:j] for _, (i, j) in splitter.pre_tokenize_str(text)], hex(code)
+
+
+def test_words_merged_side_by_side_equal_words_merged_alone(parts):
+    words = [w.encode() for w in {t[i : i + n] for t in ODD_TEXTS for n in (1, 2, 5, 11, 23, 60) for i in range(0, len(t), 7)}]
+    assert parts[0].merge_all([b"", *words]) == [[], *map(parts[0].merge, words)]
+
+
 def test_cut_characters_and_unknown_ids_decode_as_in_the_library(parts):
     ids = parts[2].encode("北京👩é", add_special_tokens=False).ids
     for part in (ids[1:], ids[:-1], ids[::-1], [*ids, 10**6]):
@@ -63,6 +75,7 @@ def test_random_texts_match_the_library(parts, texts):
 def test_long_texts_are_split_without_a_trace(parts, monkeypatch):
     monkeypatch.setattr(lexicon, "STRETCH", 5)
     monkeypatch.setattr(lexicon, "HELD_WORDS", 3)
+    monkeypatch.setattr(lexicon, "HELD_PIECES", 2)
     assert encoded(ODD_TEXTS, parts) == expected(ODD_TEXTS, parts)
 
 
@@ -75,7 +88,7 @@ def test_the_automaton_is_minimal_and_numbers_words_in_order(parts):
 
 
 def test_an_empty_lexicon_holds_nothing(parts, tmp_path):
-    lexicon.write_lexicon(str(tmp_path / "none.arrow"), [], parts[0].merge)
+    lexicon.write_lexicon(str(tmp_path / "none.arrow"), [], parts[0])
     none = lexicon.Lexicon(str(tmp_path / "none.arrow"))
     assert encoded(ODD_TEXTS, (parts[0], none)) == expected(ODD_TEXTS, parts)
 
