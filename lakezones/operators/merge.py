@@ -64,17 +64,26 @@ def read_buckets(
     return spark.read.parquet(*paths) if paths else None
 
 
+def _filled_buckets(spark: SparkSession, path: str) -> list[int]:
+    """The buckets that have files under ``path``; only the listing is read."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.parquet").load(path)
+    return [r[0] for r in files.select(F.regexp_extract("path", r"/bucket=(\d+)/", 1).cast("int")).distinct().collect()]
+
+
 def replace_buckets(
     spark: SparkSession, table_path: str, rows: DataFrame, buckets: Sequence[int], n_buckets: int, before: Version | None
 ) -> None:
     """Write the new contents of ``buckets`` and publish them as the next version.
 
-    A version with another number of buckets starts afresh.
+    A version with another number of buckets starts afresh.  Buckets
+    that have no rows left are in no folder.
     """
     folder = uuid.uuid4().hex
-    rows.withColumn("bucket", F.col(BUCKET)).write.partitionBy("bucket").parquet(f"{table_path}/data/{folder}")
+    path = f"{table_path}/data/{folder}"
+    rows.withColumn("bucket", F.col(BUCKET)).write.partitionBy("bucket").parquet(path)
     kept = before.folders if before and before.n_buckets == n_buckets else {}
-    folders = {str(b): f for b, f in {**kept, **dict.fromkeys(buckets, folder)}.items()}
+    kept = {b: f for b, f in kept.items() if b not in set(buckets)}
+    folders = {str(b): f for b, f in {**kept, **dict.fromkeys(_filled_buckets(spark, path), folder)}.items()}
     number = before.number + 1 if before else 0
     # A single file appears whole when its write is committed.
     version = spark.createDataFrame([(number, n_buckets, folders)], _VERSION).coalesce(1)

@@ -20,14 +20,19 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 
+LONGEST_VALUE = 64
+
+
 def _values(dataset: str, rows: DataFrame) -> DataFrame:
-    """(dataset, column_name, value) of every cell; equal values have equal texts."""
+    """(dataset, column_name, value) of every cell; equal values have equal texts, others don't."""
     # Adding zero turns a negative zero, which equals zero, into it.
     names = {name: F.col(quote_ident(name)) for name in rows.columns}
     exact = {name: names[name] + F.lit(0.0) for name, kind in rows.dtypes if kind in ("double", "float")}
     texts = [column.cast("string").alias(name) for name, column in (names | exact).items()]
     cells = rows.select(*texts).unpivot([], [quote_ident(name) for name in rows.columns], "column_name", "value")
-    return cells.select(F.lit(dataset).alias("dataset"), "column_name", "value")
+    # Long texts are counted by their digest, which is longer than any value left as it is.
+    short = F.when(F.octet_length("value") > LONGEST_VALUE, F.concat(F.lit("#"), F.sha2("value", 256))).otherwise(F.col("value"))
+    return cells.select(F.lit(dataset).alias("dataset"), "column_name", short.alias("value"))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
