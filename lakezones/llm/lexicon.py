@@ -36,7 +36,7 @@ MAX_WORDS = 1 << 17
 WORD_BYTES = 48
 STRETCH = 1 << 20
 HELD_WORDS = 1 << 18
-HELD_PIECES = 1 << 17
+HELD_PIECES = 1 << 16
 NEVER = 1 << 40
 # Splits like the vocabulary's own splitter where no character of _unsure occurs.
 _WORDS = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
@@ -281,7 +281,7 @@ def _pieces(text: str, vocab: Vocabulary) -> Iterator[list[str | int]]:
 
 
 class Encoder:
-    """Finds the token ids of words, and remembers up to about HELD_WORDS words between calls."""
+    """Finds the token ids of words, and remembers up to about HELD_PIECES words between calls."""
 
     def __init__(self, vocab: Vocabulary, lexicon: Lexicon):
         self.vocab, self.lexicon = vocab, lexicon
@@ -309,7 +309,7 @@ class Encoder:
 
     def ids(self, pieces: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all pieces in order, and how many each has.  Pieces are words, or ids of added tokens."""
-        if len(self._places) >= HELD_WORDS:
+        if len(self._places) >= HELD_PIECES:
             self._forget()
         known = len(self._places)
         order = np.fromiter(map(self._places.__getitem__, pieces), np.int64, len(pieces))
