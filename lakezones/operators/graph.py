@@ -24,6 +24,21 @@ def _under_smallest(edges: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
     return edges.join(lowest, "u").where(keep).select(F.col("v").alias("u"), F.col("low").alias("v")), lowest
 
 
+def _numbered(edges: DataFrame, src: str, dst: str) -> tuple[DataFrame, DataFrame]:
+    """Edges between numbers in the place of nodes, and the (node, number) of every node.
+
+    Numbers are in the order of the nodes.  Each round moves all edges, and
+    numbers are much shorter than most ids.
+    """
+    edges = stored(edges, "edges")
+    ends = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
+    nodes = stored(ends.orderBy("node").select("node", F.monotonically_increasing_id().alias("number")), "nodes")
+    for end in (src, dst):
+        edges = edges.join(nodes.select(F.col("node").alias(end), F.col("number").alias(f"_{end}")), end).drop(end)
+        edges = edges.withColumnRenamed(f"_{end}", end)
+    return edges, nodes
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): the smallest node connected to each node of an edge.
 
@@ -63,33 +78,40 @@ def weighted_rank(
 
     A node passes ``damping`` of its rank on to its neighbours, by the weight of
     the edges, and the rest is shared out evenly.  What is iterated is the rank
-    per unit of weight, which a round replaces by an average over neighbours.
-    So the largest change shrinks by ``damping`` each round, and the rounds end
-    when no rank can be off by more than the share ``tolerance``.
+    per unit of weight, which a plain round replaces by an average over
+    neighbours.  Rounds overshoot that average by the Chebyshev factors, which
+    takes about a third of the plain rounds.  If a plain round would change no
+    value by more than x, none is off by more than x / (1 - ``damping``); the
+    rounds end when that is below the share ``tolerance`` of every rank.
 
     A job runs ROUNDS of them and stores one row per node.  Edges are given once,
     with positive weights and two different ends.
     """
-    both = edges.select(F.col(src).alias("node"), F.col(dst).alias("of"), F.col(weight).alias("weight"))
-    both = stored(both.unionByName(both.select(F.col("of").alias("node"), F.col("node").alias("of"), "weight")), "edges")
+    pairs, nodes = _numbered(edges.select(F.col(src).alias("node"), F.col(dst).alias("of"), F.col(weight).alias("weight")), "node", "of")
+    pairs = stored(pairs.select("node", "of", "weight"), "pairs")
+    both = pairs.unionByName(pairs.select(F.col("of").alias("node"), F.col("node").alias("of"), "weight"))
     totals = stored(both.groupBy("node").agg(F.sum("weight").alias("total")), "totals")
     n, whole = totals.agg(F.count(F.lit(1)), F.sum("total")).first()
     if not n:
-        return totals.select("node", F.lit(0.0).alias("rank"))
-    ranks = totals.select("node", "total", F.lit(1.0 / float(whole)).alias("each"))
-    left = damping**ROUNDS / (1 - damping**ROUNDS)
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    start = F.lit(1.0 / float(whole))
+    ranks = totals.select("node", "total", start.alias("each"), start.alias("before"))
+    factor = 1.0
     while True:
-        following = ranks
         for _ in range(ROUNDS):
-            passed = both.join(following.select(F.col("node").alias("of"), "each"), "of")
+            passed = both.join(ranks.select(F.col("node").alias("of"), "each"), "of")
             sums = passed.groupBy("node").agg(F.sum(F.col("each") * F.col("weight")).alias("passed"))
-            each = ((1 - damping) / n + damping * F.col("passed")) / F.col("total")
-            following = totals.join(sums, "node").select("node", "total", each.alias("each"))
-        following = stored(following, "ranks")
-        change = following.join(ranks.select("node", F.col("each").alias("before")), "node").agg(
-            F.max(F.abs(F.col("each") - F.col("before"))), F.min("each")
-        )
-        largest, smallest = change.first()
-        ranks = following
-        if largest * left <= tolerance * smallest:
-            return ranks.select("node", (F.col("each") * F.col("total")).alias("rank"))
+            plain = ((1 - damping) / n + damping * F.col("passed")) / F.col("total")
+            ranks = ranks.join(sums, "node").select(
+                "node",
+                "total",
+                (F.col("before") + factor * (plain - F.col("before"))).alias("each"),
+                F.col("each").alias("before"),
+                plain.alias("plain"),
+            )
+            factor = 1 / (1 - damping**2 * (factor / 4 if factor > 1 else 1 / 2))
+        ranks = stored(ranks, "ranks")
+        largest, smallest = ranks.agg(F.max(F.abs(F.col("plain") - F.col("before"))), F.min("plain")).first()
+        if largest <= (1 - damping) * tolerance * smallest:
+            found = ranks.select(F.col("node").alias("number"), (F.col("plain") * F.col("total")).alias("rank"))
+            return found.join(nodes, "number").select("node", "rank")

@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from lakezones.operators import graph
 from lakezones.operators.graph import weighted_rank
 from lakezones.plans.graph import seller_influence
+from lakezones.session import stored
 from tests.oracle import duck_rows
 
 WEIGHTS = """
@@ -39,3 +41,13 @@ def test_ranks_solve_the_equations(spark):
 def test_sellers(spark, sf0001):
     expected = {k[1:]: v for k, v in solution(duck_rows(sf0001, WEIGHTS)[1]).items() if k[0] == "s"}
     assert {r.seller_id: r.influence for r in seller_influence(spark, sf0001).collect()} == pytest.approx(expected, rel=1e-3)
+
+
+def test_ranks_take_few_jobs(spark, monkeypatch):
+    labels = []
+    monkeypatch.setattr(graph, "stored", lambda df, label: labels.append(label) or stored(df, label))
+    # A chain, over which ranks settle slowly.
+    edges = [(f"n{i}", f"n{i + 1}", 1 + i % 7) for i in range(60)]
+    found = {r.node: r["rank"] for r in graph.weighted_rank(spark.createDataFrame(edges, "a string, b string, w int"), "a", "b", "w").collect()}
+    assert found == pytest.approx(solution(edges), rel=1e-3)
+    assert labels.count("ranks") <= 5
