@@ -48,6 +48,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src"
     """
     ensure_checkpoint_dir(spark)
     pairs = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).where("s IS NOT NULL AND d IS NOT NULL")
+    pairs, nodes = _numbered(pairs, "s", "d")
     # Self-loops ride along as their own component until the end.
     stars = pairs.select(F.greatest("s", "d").alias("u"), F.least("s", "d").alias("v")).distinct().checkpoint()
     alone = stars.where("u = v")
@@ -63,11 +64,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src"
             break
         before = now
     roots = stars.select(F.col("v").alias("u"), "v")
+    found = stars.unionByName(roots).unionByName(alone).groupBy("u").agg(F.min("v").alias("v"))
+    smallest = nodes.join(found.select(F.col("v").alias("number")).distinct(), "number", "left_semi")
     return (
-        stars.unionByName(roots)
-        .unionByName(alone)
-        .groupBy(F.col("u").alias("node"))
-        .agg(F.min("v").alias("component"))
+        found.join(nodes.withColumnRenamed("number", "u"), "u")
+        .join(smallest.select(F.col("number").alias("v"), F.col("node").alias("component")), "v")
+        .select("node", "component")
     )
 
 

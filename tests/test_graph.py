@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lakezones.operators.graph import connected_components
 from lakezones.plans import graph
@@ -67,3 +68,20 @@ def test_random_graphs_match_union_find(spark):
         df = spark.createDataFrame(edges, "src string, dst string")
         got = {r.node: r.component for r in connected_components(spark, df).collect()}
         assert got == _union_find(edges), trial
+
+
+def test_rounds_move_numbers_instead_of_long_ids(spark):
+    edges = spark.range(200).selectExpr("repeat(id, 400) AS src", "repeat(id + 1, 400) AS dst")
+    moved = {t for df in _checkpointed(lambda: connected_components(spark, edges).count()) for _, t in df}
+    assert moved == {"bigint"}
+
+
+def _checkpointed(run) -> list:
+    """The column types of every table that ``run`` checkpoints."""
+    kind, seen = DataFrame, []
+    plain = kind.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", lambda df, *args: seen.append(df.dtypes) or plain(df, *args))
+        run()
+    assert seen
+    return seen
