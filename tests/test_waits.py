@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
@@ -128,3 +129,22 @@ def test_deliveries_match_brute_force_whichever_stream_is_ahead(spark, ahead):
     assert set(given[0]) <= set(given[1]) <= set(given[2])
     assert len(given[2]) == len(set(given[2]))
     assert set(given[2]) == expected_matches(orders, reviews)
+
+
+def test_state_has_a_part_for_each_core(spark):
+    root = fresh_dir(spark, "parts")
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        drop(spark, snapshots(5), ORDERS, f"{root}/orders", 2, 0)
+        drop(spark, [], REVIEWS, f"{root}/reviews", 1, 0)
+        orders, reviews = (feeds.feed_stream(spark, f"{root}/{n}/*", s, 1) for n, s in (("orders", ORDERS), ("reviews", REVIEWS)))
+        waits.stalled_orders_stream(orders, f"{root}/alerts", f"{root}/alerts-ckpt")
+        waits.delivery_reviews_stream(orders, reviews, f"{root}/out", f"{root}/out-ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name in ("alerts-ckpt", "out-ckpt"):
+        parts = {path.name for path in Path(f"{root}/{name}/state/0".removeprefix("file:")).iterdir() if path.name.isdigit()}
+        assert parts == {str(n) for n in range(cores)}
