@@ -37,6 +37,7 @@ WORD_BYTES = 48
 STRETCH = 1 << 20
 HELD_WORDS = 1 << 18
 HELD_PIECES = 1 << 16
+HELD_ROWS = 512
 NEVER = 1 << 40
 # Splits like the vocabulary's own splitter where no character of _unsure occurs.
 _WORDS = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
@@ -394,6 +395,13 @@ def frequent_words(docs: DataFrame, most: int = MAX_WORDS) -> list[str]:
     return [] if lowest is None else [r.word for r in counts.where(F.col("class") >= lowest).select("word").collect()]
 
 
+def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most HELD_ROWS, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, HELD_ROWS):
+            yield batch.slice(start, HELD_ROWS)
+
+
 def _path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -420,7 +428,7 @@ def encode(docs: DataFrame, lexicon: str, tokenizer_dir: str | None = None) -> D
     path = _path(tokenizer_dir)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = encode_texts(batch["text"].to_pylist(), _encoder(path, lexicon))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
@@ -434,7 +442,7 @@ def decode(tokens: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spell = vocabulary(path).decode
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = [None if ids.as_py() is None else spell(ids.values.to_numpy().tolist()) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -120,3 +121,10 @@ def test_documents_match_the_library(spark, sf0001, parts):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest()
+
+
+def test_few_texts_are_taken_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2 * lexicon.HELD_ROWS + 1)})
+    parts = list(lexicon._few_rows([batch, batch.slice(0, 0), batch.slice(5, 2)]))
+    assert [part.num_rows for part in parts] == [lexicon.HELD_ROWS, lexicon.HELD_ROWS, 1, 2]
+    assert [i for part in parts[:3] for i in part["doc_id"].to_pylist()] == batch["doc_id"].to_pylist()
