@@ -23,6 +23,7 @@ from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,8 @@ class Vocabulary:
         byte_of = {name: byte for byte, name in enumerate(names)}
         self.tokens = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
         self.tokens |= {i: token.encode() for token, i in self.added.items()}
+        # One more than there are ids: it stands for unknown ones, and is empty.
+        self._spellings = pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 2)], pa.binary())
         longest = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest))})") if longest else None
         first, second, ranks, merged = np.array([(*p, *m) for p, m in self.merges.items()] or np.zeros((0, 4)), np.int64).T
@@ -174,6 +177,20 @@ class Vocabulary:
         """The text of token ids.  Unknown ids have none; bytes that aren't UTF-8 become U+FFFD."""
         return b"".join(map(self.tokens.get, ids, repeat(b""))).decode("utf-8", "replace")
 
+    def decode_all(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of token ids, as ``decode`` gives it; a null list has a null text."""
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        unknown = len(self._spellings) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        spelled = self._spellings.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that aren't UTF-8
+            texts = pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+        return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.string()))
+
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
@@ -441,10 +458,9 @@ def decode(tokens: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     path = _path(tokenizer_dir)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = vocabulary(path).decode
         for batch in _few_rows(batches):
-            texts = [None if ids.as_py() is None else spell(ids.values.to_numpy().tolist()) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            texts = vocabulary(path).decode_all(batch["ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
 

@@ -67,6 +67,16 @@ def test_cut_characters_and_unknown_ids_decode_as_in_the_library(parts):
         assert parts[0].decode(part) == parts[2].decode(part, skip_special_tokens=False)
 
 
+def test_lists_of_ids_decode_side_by_side_as_alone(parts):
+    ids = parts[2].encode("北京👩é", add_special_tokens=False).ids
+    whole = [*expected(ODD_TEXTS, parts), None, []]
+    for lists in (whole, [*whole, ids[1:], [*ids, -1, 10**6], ids[::-1]]):
+        texts = [None if one is None else parts[0].decode(one) for one in lists]
+        column = pa.array(lists, pa.list_(pa.int32()))
+        assert parts[0].decode_all(column).to_pylist() == texts
+        assert parts[0].decode_all(column.slice(3)).to_pylist() == texts[3:]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.one_of(st.sampled_from(" the'sll catr\n\t.1_"), st.characters(exclude_categories=["Cs"]))), max_size=4))
 def test_random_texts_match_the_library(parts, texts):
