@@ -90,6 +90,16 @@ def test_alerts_match_brute_force_over_a_restart(spark, seed):
     assert set(given[1]) == expected_alerts(rows)
 
 
+def test_ended_orders_move_the_clock_of_alerts(spark):
+    root = fresh_dir(spark, "ended")
+    rows = [("a", "created", None, hours(0), hours(0)), ("b", "canceled", None, hours(337), hours(337))]
+    drop(spark, rows, ORDERS, f"{root}/feed", 1, 0)
+    query = waits.stalled_orders_stream(feeds.feed_stream(spark, f"{root}/feed/*", ORDERS, 1), f"{root}/alerts", f"{root}/ckpt")
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/alerts").collect()] == [("a", "created", hours(0), hours(336))]
+    # Spark's own operators keep the state; no order costs a call to Python.
+    assert {state["operatorName"] for state in query.lastProgress["stateOperators"]} == {"symmetricHashJoin", "dedupe"}
+
+
 def expected_matches(orders, reviews, days=5):
     rows = set()
     deliveries = {(o, d) for o, status, d, _, i in orders if status == "delivered" and d and i - d <= dt.timedelta(days=30)}
