@@ -2,8 +2,8 @@
 
 The landing files are cleaned first; the other zones hold nothing but what the
 load makes of them, so the load then rebuilds what changed.  Whom to erase is
-decided once and stored, and each landing dataset is replaced from a stored
-copy, so a run stopped at any point can be repeated: it goes on with the same
+decided once and stored, and each landing dataset is replaced from stored
+rows, so a run stopped at any point can be repeated: it goes on with the same
 people and loses no row.  Repeat a stopped run before new files land.
 
 In a lake that is loaded file by file, the loaded tables take over the cleaned
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones import catalog
-from lakezones.config import SCHEMAS, parse_schema
+from lakezones.config import SCHEMAS, CsvDialect, parse_schema
 from lakezones.operators import marketplace as M
 from lakezones.plans import increment
 from lakezones.plans.lake import FREE_TEXT_DATASETS, Lake, read_landing, read_manifest, run_lake, write_manifest
@@ -38,7 +38,8 @@ PERSONAL_DATASETS = {
 }
 LATE_KEYS = ("customer_id", "order_id")
 STEP = "erasure"
-DECIDED, ERASED, STAGED, DONE = "decided", "erased", "staged", "done"
+DECIDED, ERASED, STAGED, LANDED, DONE = "decided", "erased", "staged", "landed", "done"
+PACKED = CsvDialect(extra={"compression": "gzip"})
 
 INACTIVE_PEOPLE_ERASURE_SQL = """
 WITH links AS (
@@ -59,16 +60,16 @@ SELECT 'customers' AS dataset, COUNT(*) AS n_rows,
 )
 
 
-def inactive_people(customers: DataFrame, purchase_orders: DataFrame, days: int = 730) -> DataFrame:
+def inactive_people(person_orders: DataFrame, purchase_orders: DataFrame, days: int = 730) -> DataFrame:
     """People whose last purchase lies more than ``days`` times 24 hours before the newest one of all.
 
-    People without orders are not among them.
+    ``person_orders`` says whose each order is.  People without orders are not among them.
     """
     bought = purchase_orders.groupBy("order_id").agg(F.max("order_purchase_timestamp").alias("last_purchase"))
     newest = purchase_orders.agg(F.max("order_purchase_timestamp")).scalar()
-    people = M.person_orders(purchase_orders, customers).where(F.col("customer_unique_id").isNotNull())
     return (
-        people.join(bought, "order_id")
+        person_orders.where(F.col("customer_unique_id").isNotNull())
+        .join(bought, "order_id")
         .groupBy("customer_unique_id")
         .agg(F.max("last_purchase").alias("last_purchase"))
         .where(F.col("last_purchase") < newest - F.make_dt_interval(F.lit(days)))
@@ -81,9 +82,14 @@ def _decide(spark: SparkSession, lake: Lake, days: int) -> None:
     landing = {name: read_landing(spark, lake, name) for name in PERSONAL_DATASETS}
     paths = [lake.landing(name) for name in landing]
     customers, orders = landing["customers"], landing["purchase_orders"]
-    write_parquet(inactive_people(customers, orders, days), _erased_path(lake, "customer_unique_id"), sources=paths)
+    # Both sides are split by account once, for what comes before their join as well.
+    bought = orders.select("order_id", "customer_id").repartition("customer_id")
+    accounts = customers.select("customer_id", "customer_unique_id").repartition("customer_id")
+    write_parquet(M.person_orders(bought, accounts), lake.state_path(f"{STEP}-links"), sources=paths)
+    links = spark.read.parquet(lake.state_path(f"{STEP}-links"))
+    write_parquet(inactive_people(links, orders, days), _erased_path(lake, "customer_unique_id"), sources=paths)
     people = _erased(spark, lake, "customer_unique_id")
-    theirs = M.person_orders(orders, customers).join(people, "customer_unique_id", "left_semi")
+    theirs = links.join(people, "customer_unique_id", "left_semi")
     write_parquet(theirs.select("order_id").distinct(), _erased_path(lake, "order_id"), sources=paths)
     accounts = customers.join(people, "customer_unique_id", "left_semi").select("customer_id").distinct()
     write_parquet(accounts, _erased_path(lake, "customer_id"), sources=paths)
@@ -96,6 +102,7 @@ def _decide(spark: SparkSession, lake: Lake, days: int) -> None:
 
     report = reduce(DataFrame.unionByName, [count(*item) for item in PERSONAL_DATASETS.items()])
     write_parquet(report.coalesce(1), lake.state_path(f"{STEP}-report"), sources=paths)
+    _empty(spark, lake.state_path(f"{STEP}-links"))
 
 
 def _erased_path(lake: Lake, key: str) -> str:
@@ -117,24 +124,65 @@ def loaded_by_file(spark: SparkSession, lake: Lake, name: str) -> bool:
     return increment.current_ledger(spark, lake.processing(name))[0] > 0
 
 
-def _clean_landing(spark: SparkSession, lake: Lake, name: str, staying: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace a landing dataset by its ``staying`` rows, by way of a stored copy of them."""
-    step = f"{STEP}-{name}"
+def _without(rows: DataFrame, erased: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` isn't erased.
+
+    Every task gets a number for each erased key.  Most rows stay because theirs
+    is another, so only the others are shuffled to compare the keys themselves.
+    """
+    numbers = F.broadcast(erased.select(F.xxhash64(key).alias("_number")))
+    numbered = rows.withColumn("_number", F.xxhash64(key))
+    alike = numbered.join(numbers, "_number", "left_semi").join(erased, key, "left_anti")
+    return numbered.join(numbers, "_number", "left_anti").unionByName(alike).select(*rows.columns)
+
+
+def _clean_landing(
+    spark: SparkSession, lake: Lake, name: str, staying: Callable[[DataFrame], DataFrame], loaded_stay: bool = False
+) -> None:
+    """Replace a landing dataset by its ``staying`` rows.
+
+    They come from the loaded table, which holds them as well, and for files that
+    it doesn't have yet from a stored copy.  With ``loaded_stay`` the loaded rows
+    are known to stay.
+    """
+    step, landing, table = f"{STEP}-{name}", lake.landing(name), lake.processing(name)
     kept, files = lake.state_path(f"{STEP}-kept-{name}"), lake.state_path(f"{STEP}-departed-{name}")
-    if read_manifest(spark, lake, step) != STAGED:
-        write_parquet(staying(read_landing(spark, lake, name)), kept, sources=[lake.landing(name)])
-        departed = increment.departed_files(spark, lake.landing(name), lake.processing(name))
-        write_parquet(departed.coalesce(1), files, sources=[lake.landing(name)])
+    state, by_file = read_manifest(spark, lake, step), loaded_by_file(spark, lake, name)
+    if state not in (STAGED, LANDED):
+        new = _new_files(spark, lake, name) if by_file else []
+        arrived = _arrived(spark, name, new) if by_file else read_landing(spark, lake, name)
+        write_parquet(staying(arrived), kept, sources=[landing])
+        departed = increment.departed_files(spark, landing, table).withColumn("departed", F.lit(True))
+        arrivals = spark.createDataFrame([(f[increment.FILE], False) for f in new], departed.schema)
+        write_parquet(departed.unionByName(arrivals).coalesce(1), files, sources=[landing])
         write_manifest(spark, lake, step, STAGED)
-    write_csv(spark.read.parquet(kept), lake.landing(name), sources=[kept])
-    if loaded_by_file(spark, lake, name):
-        departed, free_text = spark.read.parquet(files), name in FREE_TEXT_DATASETS
-        schema = parse_schema(SCHEMAS[name])
-        increment.reload_rewritten(spark, lake.landing(name), lake.processing(name), schema, departed, staying, free_text)
+    others = spark.read.parquet(files)
+    if state != LANDED:
+        rows = spark.read.parquet(kept)
+        if by_file and (loaded := increment.loaded_rows(spark, table, others)) is not None:
+            rows = rows.unionByName(loaded if loaded_stay else staying(loaded))
+        write_csv(rows, landing, dialect=PACKED, sources=[kept, table])
+        write_manifest(spark, lake, step, LANDED)
+    if by_file:
+        schema, free_text = parse_schema(SCHEMAS[name]), name in FREE_TEXT_DATASETS
+        increment.reload_rewritten(spark, landing, table, schema, others.where("departed"), staying, free_text)
     write_manifest(spark, lake, step, DONE)
     _empty(spark, kept)
 
 
+def _new_files(spark: SparkSession, lake: Lake, name: str) -> list:
+    """The landing files that a table loaded file by file doesn't have as they are."""
+    return increment.new_files(spark, lake.landing(name), increment.current_ledger(spark, lake.processing(name))[1])
+
+
+def _arrived(spark: SparkSession, name: str, new: list) -> DataFrame:
+    """The rows of new landing files of a dataset."""
+    schema = parse_schema(SCHEMAS[name])
+    if not new:
+        return spark.createDataFrame([], schema)
+    return read_csv(spark, [f["path"] for f in new], schema, multi_line=name in FREE_TEXT_DATASETS, mode="FAILFAST")
+
+
 def _remember(spark: SparkSession, lake: Lake) -> None:
     """Keep hashes of the erased orders, and of the accounts that made them, for rows that arrive later."""
     for key in LATE_KEYS:
@@ -155,14 +203,12 @@ def erase_late_arrivals(spark: SparkSession, lake: Lake, name: str) -> None:
     def joined(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(hashes, F.sha2(F.col(key), 256) == F.col("hash"), how)
 
-    if read_manifest(spark, lake, f"{STEP}-{name}") != STAGED:
-        ledger = increment.current_ledger(spark, lake.processing(name))[1]
-        paths = [f["path"] for f in increment.new_files(spark, lake.landing(name), ledger)]
-        free_text, schema = name in FREE_TEXT_DATASETS, parse_schema(SCHEMAS[name])
-        arrived = read_csv(spark, paths, schema, multi_line=free_text, mode="FAILFAST") if paths else None
-        if arrived is None or joined(arrived, "left_semi").isEmpty():
+    if read_manifest(spark, lake, f"{STEP}-{name}") not in (STAGED, LANDED):
+        new = _new_files(spark, lake, name)
+        if not new or joined(_arrived(spark, name, new), "left_semi").isEmpty():
             return
-    _clean_landing(spark, lake, name, lambda rows: joined(rows, "left_anti"))
+    # What was loaded before has been cleaned already.
+    _clean_landing(spark, lake, name, lambda rows: joined(rows, "left_anti"), loaded_stay=True)
 
 
 def erase_inactive_people(spark: SparkSession, lake: Lake, days: int = 730) -> DataFrame:
@@ -181,7 +227,7 @@ def erase_inactive_people(spark: SparkSession, lake: Lake, days: int = 730) -> D
         for name in hit:
             key = PERSONAL_DATASETS[name]
             erased = _erased(spark, lake, key)
-            _clean_landing(spark, lake, name, lambda rows, key=key, erased=erased: rows.join(erased, key, "left_anti").select(*rows.columns))
+            _clean_landing(spark, lake, name, lambda rows, key=key, erased=erased: _without(rows, erased, key))
         rebuilt = [name for name in hit if not loaded_by_file(spark, lake, name)]
         if rebuilt:
             run_lake(spark, lake, resume=True)

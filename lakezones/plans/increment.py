@@ -27,6 +27,7 @@ from lakezones.sources.sinks import write_parquet
 
 FILE = "_file"
 LOAD = "_load"
+FILE_BYTES = 64 << 20  # of landing files whose rows compaction puts into one file
 _LEDGER = f"{FILE} string, length long, modified timestamp, {LOAD} string, n_rows long, digest decimal(38,0)"
 
 
@@ -75,7 +76,7 @@ def _write_load(table_path: str, rows: DataFrame, files: DataFrame, generation:
     """Store rows of ``files`` (name, length, modified) as a load of their own; returns its part of a ledger and name."""
     name = uuid.uuid4().hex
     load = f"{generation}/{name}"
-    rows.withColumn(LOAD, F.lit(load)).write.parquet(f"{table_path}/data/{load}")
+    rows.withColumn(LOAD, F.lit(load)).write.option("compression", "zstd").parquet(f"{table_path}/data/{load}")
     digests = _digests(rows.sparkSession.read.parquet(f"{table_path}/data/{load}"))
     loaded = files.join(digests, FILE, "left").select(
         FILE, "length", "modified", F.lit(load).alias(LOAD), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "digest"
@@ -139,10 +140,10 @@ def _live_rows(spark: SparkSession, table_path: str, ledger: DataFrame) -> DataF
 
 
 def _replace_generation(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame) -> None:
-    """Publish ``rows`` of ``files`` as all that the table holds, in files of a good size, and empty older data."""
+    """Publish ``rows`` of ``files`` as all that the table holds, and empty older data."""
     number, ledger = current_ledger(spark, table_path)
     generation = _generation(ledger) + 1
-    loaded, name = _write_load(table_path, rows.hint("rebalance"), files, generation)
+    loaded, name = _write_load(table_path, rows, files, generation)
     _publish(table_path, loaded, number + 1, name)
     _empty_before(spark, table_path, generation)
 
@@ -162,10 +163,21 @@ def _empty_before(spark: SparkSession, table_path: str, generation: int) -> None
 
 
 def compact(spark: SparkSession, table_path: str) -> None:
-    """Merge the data of all loads into few files, with the same rows; what no ledger counts any more goes."""
+    """Merge the data of all loads into few files, with the same rows; what no ledger counts any more goes.
+
+    Tasks take several files each, so no row is shuffled.
+    """
     _, ledger = current_ledger(spark, table_path)
     if (rows := _live_rows(spark, table_path, ledger)) is not None:
-        _replace_generation(spark, table_path, rows, ledger.select(FILE, "length", "modified"))
+        n_files = 1 + ledger.agg(F.sum("length")).first()[0] // FILE_BYTES
+        _replace_generation(spark, table_path, rows.coalesce(n_files), ledger.select(FILE, "length", "modified"))
+
+
+def loaded_rows(spark: SparkSession, table_path: str, without: DataFrame) -> DataFrame | None:
+    """The rows of all loaded files but those that ``without`` names; None if no such file was loaded."""
+    _, ledger = current_ledger(spark, table_path)
+    rows = _live_rows(spark, table_path, ledger.join(without, FILE, "left_anti"))
+    return None if rows is None else rows.drop(FILE)
 
 
 def departed_files(spark: SparkSession, landing_path: str, table_path: str) -> DataFrame:

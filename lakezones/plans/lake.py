@@ -187,12 +187,12 @@ def convert_all(
     rows of each converted dataset.
     """
     fingerprints = landing_fingerprints(spark, lake)
-    schemas = dict(zip(lake.datasets, _each(parallel, lambda d: dataset_schema(spark, lake, d), lake.datasets)))
-    _each(parallel, lambda d: convert_dataset(spark, lake, d, resume, fingerprints[d], schemas[d], counted), lake.datasets)
+    schemas = dict(zip(lake.datasets, side_by_side(parallel, lambda d: dataset_schema(spark, lake, d), lake.datasets)))
+    side_by_side(parallel, lambda d: convert_dataset(spark, lake, d, resume, fingerprints[d], schemas[d], counted), lake.datasets)
     return fingerprints, schemas
 
 
-def _each(parallel: int, fn, items):
+def side_by_side(parallel: int, fn, items):
     """``fn`` over ``items`` from up to ``parallel`` driver threads, in order."""
     if parallel <= 1 or len(items) <= 1:
         return [fn(x) for x in items]
@@ -243,7 +243,7 @@ def register_landing(
         )
         return dataset
 
-    return _each(4, register, lake.datasets)
+    return side_by_side(4, register, lake.datasets)
 
 
 def register_processing(spark: SparkSession, lake: Lake, suffix: str = PROCESSING_SUFFIX) -> list[str]:
@@ -256,7 +256,7 @@ def register_processing(spark: SparkSession, lake: Lake, suffix: str = PROCESSIN
         catalog.refresh_table(spark, lake.database, table)
         return table
 
-    return _each(4, register, lake.datasets)
+    return side_by_side(4, register, lake.datasets)
 
 
 def store_subset(spark: SparkSession, lake: Lake, upstream: str, resume: bool = False) -> str:

@@ -72,6 +72,43 @@ def test_erased_rows_stay_away(spark, lake):
     assert not any(upkeep.load_lake(spark, lake).values())
 
 
+def test_loaded_rows_are_not_copied_before_they_are_cleaned(spark, lake, monkeypatch):
+    copied = []
+
+    def counting(df, path, **options):
+        if "-kept-" in path:
+            copied.append(df.count())
+        write(df, path, **options)
+
+    write = erasure.write_parquet
+    monkeypatch.setattr(erasure, "write_parquet", counting)
+    erasure.erase_inactive_people(spark, lake)
+    assert copied and not any(copied)
+
+
+@pytest.mark.parametrize("stop_at", [2, 3])
+def test_a_stopped_cleaning_of_late_rows_can_be_repeated(spark, lake, monkeypatch, stop_at):
+    erasure.erase_inactive_people(spark, lake)
+    for order in ("o1", "o3"):
+        land(spark, lake, "order_items", [(order, None, None, None)])
+    written = []
+
+    def stopping(*args):
+        written.append(args)
+        if len(written) == stop_at:
+            raise KeyboardInterrupt
+        return write(*args)
+
+    write = erasure.write_manifest
+    with monkeypatch.context() as patched:
+        patched.setattr(erasure, "write_manifest", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            upkeep.load_lake(spark, lake)
+    upkeep.load_lake(spark, lake)
+    assert ids(spark, lake, "order_items") == ["o2", "o2", "o3"]
+    assert_gone(spark, lake)
+
+
 @pytest.mark.parametrize("stop_at", [2, 3, 9])
 def test_a_stopped_erasure_can_be_repeated(spark, lake, monkeypatch, stop_at):
     written = []
