Lake upkeep: find ledgers by listing, keep them through compaction

Symptom: incremental_lake_upkeep reads its rows many times over and runs more than a thousand small jobs.
Evidence: compaction read all merged rows again to count and digest them, though they are the rows the ledger already describes; each look for the newest ledger ran a job, and each look for old data read rows.
Fix: compaction carries the ledger's entries over, and ledgers and emptied data are told from a listing of folders, without a job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1892 -> 1941 s, shuffle 3.91 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 14.35 -> 12.39 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9673 -> 7276 s, shuffle 23.57 -> 17.48 GB, spill 0.00 -> 0.00 GB, read 86.41 -> 74.54 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2545 -> 1909 s, shuffle 3.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 14.15 -> 12.20 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -31,18 +31,23 @@ FILE_BYTES = 64 << 20  # of landing files whose rows compaction puts into one fi
 _LEDGER = f"{FILE} string, length long, modified timestamp, {LOAD} string, n_rows long, digest decimal(38,0)"
 
 
-def current_ledger(spark: SparkSession, table_path: str) -> tuple[int, DataFrame]:
-    """The number of the newest ledger and its rows, one per loaded file; 0 and none before the first load."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+def _folders(spark: SparkSession, path: str) -> set[str]:
+    """The names of the folders at or below ``path`` that hold Parquet files.  They are only listed: no job runs."""
+    files = spark.read.schema(_LEDGER).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     try:
-        newest = files.load(f"{table_path}/ledger").agg(F.max("path")).first()[0]
+        return {file.split("/")[-2] for file in files.parquet(path).inputFiles()}
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        newest = None
+        return set()
+
+
+def current_ledger(spark: SparkSession, table_path: str) -> tuple[int, DataFrame]:
+    """The number of the newest ledger and its rows, one per loaded file; 0 and none before the first load."""
+    newest = max(_folders(spark, f"{table_path}/ledger"), default=None)
     if newest is None:
         return 0, spark.createDataFrame([], _LEDGER)
-    return int(newest.split("/")[-2].split("-")[0]), spark.read.schema(_LEDGER).parquet(newest)
+    return int(newest.split("-")[0]), spark.read.schema(_LEDGER).parquet(f"{table_path}/ledger/{newest}")
 
 
 def landing_files(spark: SparkSession, landing_path: str) -> DataFrame:
@@ -72,21 +77,24 @@ def _reader(spark: SparkSession, schema: T.StructType, multi_line: bool):
     return read
 
 
-def _write_load(table_path: str, rows: DataFrame, files: DataFrame, generation: int) -> tuple[DataFrame, str]:
-    """Store rows of ``files`` (name, length, modified) as a load of their own; returns its part of a ledger and name."""
-    name = uuid.uuid4().hex
-    load = f"{generation}/{name}"
+def _write_load(table_path: str, rows: DataFrame, generation: int) -> str:
+    """Store rows, with the file each came from, as a load of their own; returns its name."""
+    load = f"{generation}/{uuid.uuid4().hex}"
     rows.withColumn(LOAD, F.lit(load)).write.option("compression", "zstd").parquet(f"{table_path}/data/{load}")
-    digests = _digests(rows.sparkSession.read.parquet(f"{table_path}/data/{load}"))
-    loaded = files.join(digests, FILE, "left").select(
+    return load
+
+
+def _entries(spark: SparkSession, table_path: str, load: str, files: DataFrame) -> DataFrame:
+    """The part of a ledger for ``files`` (name, length, modified), whose rows are stored as ``load``."""
+    digests = _digests(spark.read.parquet(f"{table_path}/data/{load}"))
+    return files.join(digests, FILE, "left").select(
         FILE, "length", "modified", F.lit(load).alias(LOAD), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "digest"
     )
-    return loaded, name
 
 
-def _publish(table_path: str, ledger: DataFrame, number: int, name: str) -> None:
+def _publish(table_path: str, ledger: DataFrame, number: int, load: str) -> None:
     """Make ``ledger`` the newest.  A single file appears whole when its write is committed."""
-    ledger.coalesce(1).write.parquet(f"{table_path}/ledger/{number:012d}-{name}")
+    ledger.coalesce(1).write.parquet(f"{table_path}/ledger/{number:012d}-{load.split('/')[1]}")
 
 
 def load_new_files(
@@ -112,8 +120,9 @@ def load_new_files(
     files = spark.createDataFrame(
         [(f[FILE], f["length"], f["modified"]) for f in arrived], f"{FILE} string, length long, modified timestamp"
     )
-    loaded, name = _write_load(table_path, read([f["path"] for f in arrived]), files, _generation(ledger))
-    _publish(table_path, ledger.join(files, FILE, "left_anti").unionByName(loaded), number + 1, name)
+    load = _write_load(table_path, read([f["path"] for f in arrived]), _generation(ledger))
+    loaded = _entries(spark, table_path, load, files)
+    _publish(table_path, ledger.join(files, FILE, "left_anti").unionByName(loaded), number + 1, load)
     return sorted(f[FILE] for f in arrived)
 
 
@@ -139,27 +148,30 @@ def _live_rows(spark: SparkSession, table_path: str, ledger: DataFrame) -> DataF
     return rows.join(ledger.select(FILE, LOAD), [FILE, LOAD], "left_semi").drop(LOAD)
 
 
-def _replace_generation(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame) -> None:
-    """Publish ``rows`` of ``files`` as all that the table holds, and empty older data."""
+def _replace_generation(spark: SparkSession, table_path: str, rows: DataFrame, files: DataFrame | None = None) -> None:
+    """Publish ``rows`` of ``files`` as all that the table holds, and empty older data.
+
+    Without ``files`` they are the rows that it holds already, so what the ledger
+    says of each file stays true and isn't found out again.
+    """
     number, ledger = current_ledger(spark, table_path)
     generation = _generation(ledger) + 1
-    loaded, name = _write_load(table_path, rows, files, generation)
-    _publish(table_path, loaded, number + 1, name)
+    load = _write_load(table_path, rows, generation)
+    entries = ledger.withColumn(LOAD, F.lit(load)) if files is None else _entries(spark, table_path, load, files)
+    _publish(table_path, entries, number + 1, load)
     _empty_before(spark, table_path, generation)
 
 
 def _empty_before(spark: SparkSession, table_path: str, generation: int) -> None:
-    """Leave older generations without rows, also those that a stopped run has left behind."""
+    """Leave older generations without rows, also those that a stopped run has left behind.
+
+    Each load has a folder of its own, and an emptied generation has none of them.
+    """
     for old in range(generation):
         path = f"{table_path}/data/{old}"
-        try:
-            rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            continue
-        if not rows.isEmpty():
-            write_parquet(spark.createDataFrame([], rows.schema), path, sources=())
+        if _folders(spark, path) - {str(old)}:
+            schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+            write_parquet(spark.createDataFrame([], schema), path, sources=())
 
 
 def compact(spark: SparkSession, table_path: str) -> None:
@@ -170,7 +182,7 @@ def compact(spark: SparkSession, table_path: str) -> None:
     _, ledger = current_ledger(spark, table_path)
     if (rows := _live_rows(spark, table_path, ledger)) is not None:
         n_files = 1 + ledger.agg(F.sum("length")).first()[0] // FILE_BYTES
-        _replace_generation(spark, table_path, rows.coalesce(n_files), ledger.select(FILE, "length", "modified"))
+        _replace_generation(spark, table_path, rows.coalesce(n_files))
 
 
 def loaded_rows(spark: SparkSession, table_path: str, without: DataFrame) -> DataFrame | None:
