@@ -14,9 +14,9 @@ are kept, so that rows of theirs that arrive later are erased as well.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones import catalog
@@ -40,6 +40,7 @@ LATE_KEYS = ("customer_id", "order_id")
 STEP = "erasure"
 DECIDED, ERASED, STAGED, LANDED, DONE = "decided", "erased", "staged", "landed", "done"
 PACKED = CsvDialect(extra={"compression": "gzip"})
+_REPORT = "dataset string, n_rows long, n_erased long, n_alike long"
 
 INACTIVE_PEOPLE_ERASURE_SQL = """
 WITH links AS (
@@ -94,13 +95,11 @@ def _decide(spark: SparkSession, lake: Lake, days: int) -> None:
     accounts = customers.join(people, "customer_unique_id", "left_semi").select("customer_id").distinct()
     write_parquet(accounts, _erased_path(lake, "customer_id"), sources=paths)
 
-    def count(name: str, key: str) -> DataFrame:
-        marked = landing[name].select(key).join(_erased(spark, lake, key).withColumn("hit", F.lit(1)), key, "left")
-        return marked.agg(F.count(F.lit(1)).alias("n_rows"), F.count("hit").alias("n_erased")).select(
-            F.lit(name).alias("dataset"), "n_rows", "n_erased"
-        )
-
-    report = reduce(DataFrame.unionByName, [count(*item) for item in PERSONAL_DATASETS.items()])
+    counts = [
+        _count_erased(landing[name], _erased(spark, lake, key), key).withColumn("dataset", F.lit(name))
+        for name, key in PERSONAL_DATASETS.items()
+    ]
+    report = reduce(DataFrame.unionByName, counts)
     write_parquet(report.coalesce(1), lake.state_path(f"{STEP}-report"), sources=paths)
     _empty(spark, lake.state_path(f"{STEP}-links"))
 
@@ -124,34 +123,64 @@ def loaded_by_file(spark: SparkSession, lake: Lake, name: str) -> bool:
     return increment.current_ledger(spark, lake.processing(name))[0] > 0
 
 
-def _without(rows: DataFrame, erased: DataFrame, key: str) -> DataFrame:
+def _number(key: str) -> Column:
+    """A number for each key, which others may share."""
+    return F.xxhash64(key)
+
+
+def _count_erased(rows: DataFrame, erased: DataFrame, key: str) -> DataFrame:
+    """One row: how many rows there are, how many have an erased ``key``, and how many the number of one.
+
+    Only keys with the number of an erased one are shuffled, each once per task.
+    """
+    numbers = F.broadcast(erased.select(_number(key).alias("_erased")).distinct())
+    numbered = rows.select(key, _number(key).alias("_number")).join(numbers, F.col("_number") == F.col("_erased"), "left")
+    alike = F.col("_erased").isNotNull()
+    groups = numbered.groupBy(alike.alias("alike"), F.when(alike, F.col(key)).alias(key)).agg(F.count(F.lit(1)).alias("n"))
+    marked = groups.join(erased.withColumn("hit", F.lit(True)), key, "left")
+    sums = {"n_rows": F.col("n"), "n_erased": F.when(F.col("hit"), F.col("n")), "n_alike": F.when(F.col("alike"), F.col("n"))}
+    return marked.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in sums.items()])
+
+
+def _without(rows: DataFrame, erased: DataFrame, key: str, numbers_tell: bool = False) -> DataFrame:
     """The rows whose ``key`` isn't erased.
 
     Every task gets a number for each erased key.  Most rows stay because theirs
     is another, so only the others are shuffled to compare the keys themselves.
+    That reads the rows again; with ``numbers_tell`` none of the others is known to stay.
     """
-    numbers = F.broadcast(erased.select(F.xxhash64(key).alias("_number")))
-    numbered = rows.withColumn("_number", F.xxhash64(key))
-    alike = numbered.join(numbers, "_number", "left_semi").join(erased, key, "left_anti")
-    return numbered.join(numbers, "_number", "left_anti").unionByName(alike).select(*rows.columns)
+    numbers = F.broadcast(erased.select(_number(key).alias("_number")))
+    numbered = rows.withColumn("_number", _number(key))
+    staying = numbered.join(numbers, "_number", "left_anti")
+    if not numbers_tell:
+        alike = numbered.join(numbers, "_number", "left_semi").join(erased, key, "left_anti")
+        staying = staying.unionByName(alike)
+    return staying.select(*rows.columns)
 
 
 def _clean_landing(
-    spark: SparkSession, lake: Lake, name: str, staying: Callable[[DataFrame], DataFrame], loaded_stay: bool = False
+    spark: SparkSession,
+    lake: Lake,
+    name: str,
+    staying: Callable[[DataFrame], DataFrame],
+    loaded_stay: bool = False,
+    landed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace a landing dataset by its ``staying`` rows.
 
     They come from the loaded table, which holds them as well, and for files that
     it doesn't have yet from a stored copy.  With ``loaded_stay`` the loaded rows
-    are known to stay.
+    are known to stay.  ``landed`` does the same as ``staying`` for rows of the
+    landing files, but may not for rows whose file has left the folder.
     """
+    landed = landed or staying
     step, landing, table = f"{STEP}-{name}", lake.landing(name), lake.processing(name)
     kept, files = lake.state_path(f"{STEP}-kept-{name}"), lake.state_path(f"{STEP}-departed-{name}")
     state, by_file = read_manifest(spark, lake, step), loaded_by_file(spark, lake, name)
     if state not in (STAGED, LANDED):
         new = _new_files(spark, lake, name) if by_file else []
         arrived = _arrived(spark, name, new) if by_file else read_landing(spark, lake, name)
-        write_parquet(staying(arrived), kept, sources=[landing])
+        write_parquet(landed(arrived), kept, sources=[landing])
         departed = increment.departed_files(spark, landing, table).withColumn("departed", F.lit(True))
         arrivals = spark.createDataFrame([(f[increment.FILE], False) for f in new], departed.schema)
         write_parquet(departed.unionByName(arrivals).coalesce(1), files, sources=[landing])
@@ -160,7 +189,7 @@ def _clean_landing(
     if state != LANDED:
         rows = spark.read.parquet(kept)
         if by_file and (loaded := increment.loaded_rows(spark, table, others)) is not None:
-            rows = rows.unionByName(loaded if loaded_stay else staying(loaded))
+            rows = rows.unionByName(loaded if loaded_stay else landed(loaded))
         write_csv(rows, landing, dialect=PACKED, sources=[kept, table])
         write_manifest(spark, lake, step, LANDED)
     if by_file:
@@ -221,13 +250,14 @@ def erase_inactive_people(spark: SparkSession, lake: Lake, days: int = 730) -> D
     if state not in (DECIDED, ERASED):
         _decide(spark, lake, days)
         write_manifest(spark, lake, STEP, DECIDED)
-    report = spark.read.parquet(lake.state_path(f"{STEP}-report"))
+    report = spark.read.schema(_REPORT).parquet(lake.state_path(f"{STEP}-report"))
     if state != ERASED:
-        hit = [r["dataset"] for r in report.where("n_erased > 0").collect()]  # one row per dataset
-        for name in hit:
+        # One row per dataset.  Where every row with an erased number is erased, the numbers tell.
+        hit = {r["dataset"]: r["n_alike"] == r["n_erased"] for r in report.where("n_erased > 0").collect()}
+        for name, numbers_tell in hit.items():
             key = PERSONAL_DATASETS[name]
-            erased = _erased(spark, lake, key)
-            _clean_landing(spark, lake, name, lambda rows, key=key, erased=erased: _without(rows, erased, key))
+            without = partial(_without, erased=_erased(spark, lake, key), key=key)
+            _clean_landing(spark, lake, name, without, landed=partial(without, numbers_tell=numbers_tell))
         rebuilt = [name for name in hit if not loaded_by_file(spark, lake, name)]
         if rebuilt:
             run_lake(spark, lake, resume=True)
@@ -238,4 +268,4 @@ def erase_inactive_people(spark: SparkSession, lake: Lake, days: int = 730) -> D
     for key in sorted({*PERSONAL_DATASETS.values(), *LATE_KEYS}):
         _empty(spark, _erased_path(lake, key))
     write_manifest(spark, lake, STEP, DONE)
-    return report
+    return report.drop("n_alike")

@@ -66,6 +66,24 @@ def test_erases_every_zone_and_then_nothing(spark, lake):
     assert again == {name: (rows - gone, 0) for name, (rows, gone) in EXPECTED.items()}
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_reads_a_dataset_once_to_clean_it_unless_keys_share_a_number(spark, lake, monkeypatch, shared):
+    reads = set()
+
+    def reading(df, path, **options):
+        if "-kept-" in path:
+            reads.add(df._jdf.queryExecution().optimizedPlan().toString().count("] csv"))
+        write(df, path, **options)
+
+    write = erasure.write_parquet
+    monkeypatch.setattr(erasure, "write_parquet", reading)
+    if shared:  # o1 and o2 get the same number
+        monkeypatch.setattr(erasure, "_number", lambda key: F.length(key).cast("long"))
+    assert report(erasure.erase_inactive_people(spark, lake)) == EXPECTED
+    assert max(reads) == (2 if shared else 1)
+    assert_clean(spark, lake)
+
+
 @pytest.mark.parametrize("stop_at", [1, 4, 9])
 def test_a_stopped_run_can_be_repeated(spark, lake, monkeypatch, stop_at):
     written = []
